@@ -123,3 +123,119 @@ def b2b_snapshot_series(spark: SparkSession, root: str) -> DataFrame:
         _landed(spark, root), read_table(spark, root, BUSI_DOMAIN), read_table(spark, root, BUSI_SERVER),
         SERIES_FIRST_MS, SERIES_COUNT,
     )
+
+
+# ---------------------------------------------------------------- cross-check SQL
+# DuckDB SQL over the input tables (as views named like the tables) that
+# states what the jobs above return; the tests compare the two.
+
+IN_FLIGHT_AT_SQL = """
+SELECT * FROM b2b_landed_facts
+WHERE reqstarttime <= 1709517600000 AND reqendtime >= 1709517600000
+"""
+
+OVERLAPPING_WINDOW_SQL = """
+SELECT * FROM b2b_landed_facts
+WHERE reqstarttime BETWEEN 1709517600000 AND 1709517660000
+   OR reqendtime BETWEEN 1709517600000 AND 1709517660000
+   OR (reqstarttime < 1709517600000 AND reqendtime > 1709517660000)
+"""
+
+ENDPOINT_WITHIN_SQL = """
+SELECT * FROM b2b_landed_facts
+WHERE (reqstarttime > 1709517600000 AND reqstarttime < 1709517660000)
+   OR (reqendtime > 1709517600000 AND reqendtime < 1709517660000)
+"""
+
+REQUESTS_PER_SECOND_SQL = """
+SELECT timestamp, server_ip, CAST(SUM(count) AS BIGINT) AS requests
+FROM b2b_landed_facts GROUP BY timestamp, server_ip
+"""
+
+RATE_OUTLIERS_SQL = """
+SELECT *, CASE WHEN res > 100000000 THEN 'over_cap' ELSE 'negative' END AS reason
+FROM b2b_landed_facts WHERE res > 100000000 OR res < 0
+"""
+
+LANDED_HOURS_SQL = """
+SELECT * FROM b2b_landed_facts
+WHERE feed IN ('cdn_b2b_fh', 'cdn_b2b_hy', 'cdn_b2b_zte') AND hour BETWEEN '2024-03-04-09' AND '2024-03-04-10'
+"""
+
+LANDED_DUPLICATES_SQL = """
+SELECT *, COUNT(*) AS copies FROM b2b_landed_facts GROUP BY ALL HAVING COUNT(*) >= 2
+"""
+
+_WEB_MEASURES_SQL = """
+    CAST(SUM(httpstatus_4xx) AS BIGINT) AS httpstatus_4xx_count,
+    CAST(SUM(httpstatus_5xx) AS BIGINT) AS httpstatus_5xx_count,
+    CAST(SUM(upstream_4xx) AS BIGINT) AS upstream_4xx_count,
+    CAST(SUM(upstream_5xx) AS BIGINT) AS upstream_5xx_count,
+    SUM(hit_status) / NULLIF(SUM(count), 0) AS hit_rate,
+    SUM(upres) AS upstream_rate,
+    SUM(res) AS download_rate_sum,
+    AVG(res) AS download_rate_avg,
+    CAST(SUM(count) AS BIGINT) AS total,
+    MAX(firsttime) AS firsttime_max,
+    AVG(firsttime) AS firsttime_avg,
+    SUM(hit_filesize) / NULLIF(SUM(filesize), 0) AS hitbyte,
+    (SUM(filesize) / 1048576.0) / NULLIF(SUM(reqendtime - reqstarttime) / 1000.0, 0) AS download_rate_sum_new,
+    SUM(filesize) AS filesize
+"""
+
+SNAPSHOT_REPORT_SQL = f"""
+WITH agg AS (
+  SELECT server_ip, reqdomain, vendor, {_WEB_MEASURES_SQL}
+  FROM b2b_landed_facts
+  WHERE reqstarttime <= 1709519400000 AND reqendtime >= 1709519400000 AND res <= 100000000
+  GROUP BY server_ip, reqdomain, vendor
+)
+SELECT strftime(make_timestamp((1709521200000 + 28800000) * 1000), '%Y-%m-%d %H:%M:00') AS time_stamp,
+       a.server_ip, a.reqdomain, s.region AS city, a.vendor, d.busi_name,
+       httpstatus_4xx_count, httpstatus_5xx_count, upstream_4xx_count, upstream_5xx_count, hit_rate,
+       upstream_rate, download_rate_sum, download_rate_avg, total, firsttime_max, firsttime_avg, hitbyte
+FROM agg a
+LEFT JOIN busi_domain d ON a.reqdomain = d.domain
+LEFT JOIN busi_server s ON a.server_ip = s.busi_ipv4
+"""
+
+MINUTE_REPORT_SQL = f"""
+WITH agg AS (
+  SELECT server_ip, reqdomain, vendor, {_WEB_MEASURES_SQL}
+  FROM b2b_landed_facts
+  WHERE (reqstarttime BETWEEN 1709519400000 AND 1709519460000
+         OR reqendtime BETWEEN 1709519400000 AND 1709519460000
+         OR (reqstarttime < 1709519400000 AND reqendtime > 1709519460000))
+    AND res <= 100000000
+  GROUP BY server_ip, reqdomain, vendor
+)
+SELECT strftime(make_timestamp((1709521200000 + 28800000) * 1000), '%Y-%m-%d %H:%M:00') AS time_stamp,
+       a.server_ip, a.reqdomain, s.region AS city, a.vendor, d.busi_name,
+       httpstatus_4xx_count, httpstatus_5xx_count, upstream_4xx_count, upstream_5xx_count, hit_rate,
+       upstream_rate, download_rate_sum, total, firsttime_max, firsttime_avg, hitbyte, download_rate_sum_new, filesize
+FROM agg a
+LEFT JOIN busi_domain d ON a.reqdomain = d.domain
+LEFT JOIN busi_server s ON a.server_ip = s.busi_ipv4
+"""
+
+OTT_SNAPSHOT_REPORT_SQL = """
+WITH agg AS (
+  SELECT server_ip, viewtype, vendor,
+         MAX(firsttime / 1000.0) AS packet_delay, AVG(firsttime / 1000.0) AS avg_packet_delay,
+         SUM(res) AS download_rate_sum,
+         CAST(SUM(httpstatus_2xx) AS BIGINT) AS httpstatus_2xx_count,
+         CAST(SUM(httpstatus_3xx) AS BIGINT) AS httpstatus_3xx_count,
+         CAST(SUM(httpstatus_4xx) AS BIGINT) AS httpstatus_4xx_count,
+         CAST(SUM(httpstatus_5xx) AS BIGINT) AS httpstatus_5xx_count,
+         CAST(SUM(upstatus_5xx) AS BIGINT) AS upstatus_5xx_count,
+         CAST(SUM(total) AS BIGINT) AS total
+  FROM ott_landed_facts
+  WHERE starttime <= 1709519400000 AND endtime >= 1709519400000 AND firsttime <= 5000
+  GROUP BY server_ip, viewtype, vendor
+)
+SELECT strftime(make_timestamp((1709521200000 + 28800000) * 1000), '%Y-%m-%d %H:%M') AS time_stamp,
+       a.server_ip AS cache_server_ip, s.region AS city, a.vendor AS soft_factory, s.busi_grpname, a.viewtype,
+       packet_delay, avg_packet_delay, download_rate_sum, httpstatus_2xx_count, httpstatus_3xx_count,
+       httpstatus_4xx_count, httpstatus_5xx_count, upstatus_5xx_count, total
+FROM agg a LEFT JOIN busi_server s ON a.server_ip = s.busi_ipv4
+"""

@@ -150,3 +150,51 @@ def landing_vs_kpi_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """What the landing and KPI readings accept, per vendor and hour."""
     records = _b2b(spark, root)
     return health.landing_vs_kpi(logs.b2b_facts(records), logs.b2b_requests(records))
+
+
+# ---------------------------------------------------------------- cross-check SQL
+# DuckDB SQL over the input tables (as views named like the tables) that
+# states what the jobs above return; the tests compare the two.
+
+KPI_STORE_HOURLY_ROLLUP_SQL = """
+SELECT strftime(make_timestamp((time_stamp + 28800000) * 1000), '%Y-%m-%d %H') AS hour, reqdomain,
+       SUM(sum_filesize) AS bytes, SUM(sum_upstream_filesize) AS origin_bytes, SUM(sum_hitfilesize) AS hit_bytes,
+       CAST(SUM(httpstatus_4xx_count) AS BIGINT) AS errors_4xx, CAST(SUM(httpstatus_5xx_count) AS BIGINT) AS errors_5xx,
+       SUM(sum_firsttime) / NULLIF(SUM(total), 0) AS avg_firsttime
+FROM b2b_kpi_state GROUP BY 1, 2
+"""
+
+STATUS_MIX_HOURLY_SQL = """
+SELECT strftime(make_timestamp((endtime + 28800000) * 1000), '%Y-%m-%d %H') AS hour, vendor,
+       CAST(SUM(total) AS BIGINT) AS requests, CAST(SUM(httpstatus_2xx) AS BIGINT) AS s2xx,
+       CAST(SUM(httpstatus_3xx) AS BIGINT) AS s3xx, CAST(SUM(httpstatus_4xx) AS BIGINT) AS s4xx,
+       CAST(SUM(httpstatus_5xx) AS BIGINT) AS s5xx, CAST(SUM(upstatus_5xx) AS BIGINT) AS origin_5xx,
+       (SUM(httpstatus_4xx) + SUM(httpstatus_5xx)) / NULLIF(SUM(total), 0) AS error_ratio
+FROM ott_landed_facts GROUP BY 1, 2
+"""
+
+CONCURRENCY_TIMELINE_SQL = """
+WITH grid AS (SELECT 1709510400000 + k * 60000 AS t FROM range(240) r(k))
+SELECT g.t, f.viewtype, CAST(COUNT(*) AS BIGINT) AS in_flight, SUM(f.res) AS bandwidth
+FROM grid g JOIN ott_landed_facts f ON f.starttime <= g.t AND f.endtime >= g.t
+GROUP BY g.t, f.viewtype
+"""
+
+DIMENSION_KEY_CONFLICTS_SQL = """
+SELECT 'domain' AS dimension, domain AS key, CAST(COUNT(*) AS BIGINT) AS copies,
+       CAST(COUNT(DISTINCT busi_name) AS BIGINT) AS distinct_values
+FROM busi_domain GROUP BY domain HAVING COUNT(*) >= 2
+UNION ALL
+SELECT 'server', busi_ipv4, CAST(COUNT(*) AS BIGINT), CAST(COUNT(DISTINCT region) AS BIGINT)
+FROM busi_server GROUP BY busi_ipv4 HAVING COUNT(*) >= 2
+"""
+
+UNMATCHED_DIMENSIONS_SQL = """
+SELECT 'domain' AS kind, reqdomain AS value, CAST(COUNT(*) AS BIGINT) AS fact_rows
+FROM b2b_landed_facts f WHERE NOT EXISTS (SELECT 1 FROM busi_domain d WHERE d.domain = f.reqdomain)
+GROUP BY reqdomain
+UNION ALL
+SELECT 'server', server_ip, CAST(COUNT(*) AS BIGINT)
+FROM b2b_landed_facts f WHERE NOT EXISTS (SELECT 1 FROM busi_server s WHERE s.busi_ipv4 = f.server_ip)
+GROUP BY server_ip
+"""

@@ -5,9 +5,24 @@ from __future__ import annotations
 from pyspark.sql import types as T
 
 
+_TYPES = {
+    "STRING": T.StringType(),
+    "INT": T.IntegerType(),
+    "BIGINT": T.LongType(),
+    "DOUBLE": T.DoubleType(),
+    "TIMESTAMP": T.TimestampType(),
+    "BOOLEAN": T.BooleanType(),
+}
+
+
 def struct(spec: str) -> T.StructType:
-    """Build a StructType from ``"name TYPE, name TYPE, ..."``."""
-    return T.StructType.fromDDL(spec)
+    """Build a StructType from ``"name TYPE, name TYPE, ..."`` (flat columns
+    of simple types), without needing a running session."""
+    fields = []
+    for part in spec.split(","):
+        name, type_name = part.split()
+        fields.append(T.StructField(name, _TYPES[type_name.upper()]))
+    return T.StructType(fields)
 
 
 RECORDS = struct(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -30,28 +30,21 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Read from ``spark.checkpoint.dir`` or the context's checkpoint folder.
     Jobs that write stores, stream checkpoints or lineage cuts put them
-    here, so they survive the loss of an executor.
+    here, so they survive the loss of an executor. Only a single-machine
+    (``local``) session without one gets a fresh folder on this machine,
+    which is then shared by all its tasks; a cluster session must name one.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="edgestat-")
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         raise RuntimeError(f"set {CHECKPOINT_CONF} (a shared folder) before running jobs that keep state")
     return root
 
 
-def ensure_checkpoint_root(spark: SparkSession, fallback: str) -> str:
-    """Use ``fallback`` only when the session names no checkpoint folder
-    (tests and single-machine runs)."""
-    try:
-        root = checkpoint_root(spark)
-    except RuntimeError:
-        os.makedirs(fallback, exist_ok=True)
-        spark.sparkContext.setCheckpointDir(fallback)
-        root = spark.sparkContext.getCheckpointDir() or fallback
-    return root
-
-
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of job ``name`` under the checkpoint root;
     never reused, so no run has to clear another's files."""
