@@ -51,11 +51,21 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(table_path(root, name))
 
 
-def read_records(spark: SparkSession, root: str, name: str, topics: Iterable[str] | None = None) -> DataFrame:
-    """A record table, optionally only some topics (pushed to the scan)."""
+def read_records(spark: SparkSession, root: str, name: str, topics: Iterable[str] | None = None, balance: bool = True) -> DataFrame:
+    """A record table, optionally only some topics (pushed to the scan).
+
+    Parsing is CPU-bound per line. When the scan yields fewer partitions than
+    the session has cores (a few large row groups), the lines are spread
+    round-robin so every core parses; a large table already has more scan
+    partitions than cores and is left as it is, with no extra shuffle.
+    """
     df = read_table(spark, root, name)
     if topics is not None:
         df = df.where(F.col("topic").isin(*list(topics)))
+    if balance:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
     return df
 
 
