@@ -21,7 +21,7 @@ from edgestat.sources.tables import B2B_LANDED, BUSI_DOMAIN, BUSI_SERVER, OTT_LA
 
 # The instant the reports of these tables are run at: 2024-03-04 11:00 at +08:00.
 REPORT_NOW_MS = 1_709_521_200_000
-# A reference instant and one-minute window: 2024-03-04 10:00 at +08:00.
+# A probe instant and one-minute window: 2024-03-04 10:00 at +08:00.
 PROBE_INSTANT_MS = 1_709_517_600_000
 PROBE_WINDOW_MS = 60_000
 # The backfill grid: 48 five-minute instants from 2024-03-04 08:00 at +08:00.
