@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgestat.llm import minhash_dedup, packing, quality_classifier, secret_scan, sentence_dedup
+from edgestat.llm import bpe, minhash_dedup, nearest, packing, quality_classifier, secret_scan, sentence_dedup, sharding, vector_dedup, warc
+from edgestat.session import new_work_dir
 
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -58,3 +59,43 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     docs = read(spark, root, "documents")
     model = quality_classifier.fit(docs, read(spark, root, "labels"), fit_for_training())
     return quality_classifier.quality(docs, model, F.col("source"), F.col("lang")).drop("text_hash")
+
+
+def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Word-level BPE of every document and back: token counts, and digests of
+    the ids (little-endian unsigned 32-bit) and of the decoded text."""
+    decoded = bpe.decode(bpe.encode(read(spark, root, "documents")))
+    n_tokens = (F.octet_length("ids") / 4).cast("long")
+    return decoded.select("doc_id", n_tokens.alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The ten nearest other vectors of every hundredth vector."""
+    return nearest.nearest(read(spark, root, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of equally labelled vectors with cosine 0.93 or more, and how many each links to."""
+    return vector_dedup.near_duplicate_vectors(read(spark, root, "embeddings"))
+
+
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's shard; no shard holds more than 64 MiB of text."""
+    return sharding.assign_shards(read(spark, root, "documents"))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """All pages written as WARC archives, read back and assembled into captures."""
+    path = new_work_dir(spark, "warc")
+    warc.write_pages(read(spark, root, "pages"), path)
+    records = warc.read_records(spark, path)
+    digest = F.coalesce(F.sha2("payload", 256), F.col("payload_digest"))
+    size = F.coalesce(F.octet_length("payload").cast("long"), F.col("http_length"))
+    found = warc.captures(records.withColumn("payload_digest", digest).withColumn("http_length", size).drop("payload"))
+    return found.select(
+        F.col("metadata.fields")["page-id"].cast("long").alias("page_id"),
+        F.col("response.http_length").alias("payload_bytes"),
+        F.col("response.payload_digest").alias("payload_digest"),
+        F.col("response.type").alias("record_type"),
+        F.regexp_extract("response.refers_to", "^<urn:page:([0-9-]+)>$", 1).try_cast("long").alias("refers_to"),
+    )

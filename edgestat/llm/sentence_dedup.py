@@ -3,7 +3,10 @@
 From every sentence, the shortest run of at least two sentences and
 ``min_words`` words is hashed, and likewise the shortest run that ends with
 it. Two texts that share a passage of that size thus share runs that cover it
-all. Runs are matched across the corpus; sentences that lie in any but the
+all. Sentences also end after one in ``CUT_ODDS`` distinct words, chosen by hash:
+this cuts text without punctuation, at the same places in every copy.
+
+Runs are matched across the corpus; sentences that lie in any but the
 first occurrence of a repeated run are removed.
 """
 
@@ -20,23 +23,30 @@ from edgestat.llm.frames import slices, written
 from edgestat.llm.wordhash import runs_hash, spans_hash, utf8, words
 
 MIN_SENTENCES = 2
+CUT_ODDS = 24
 _STOPS = np.isin(np.arange(256), list(b".!?"))
 
 
 def _sentences(column: pa.Array):
-    """Word spans and hashes, the first word of every sentence (plus the end),
-    and each row's first sentence. A sentence ends at a word that ends with a
-    full stop, exclamation or question mark, at a line's end or at the text's end."""
+    """The bytes and row offsets, word starts and hashes, the first word of every
+    sentence (plus the end), and each row's first sentence. A sentence ends at a
+    word that ends with a full stop, exclamation or question mark or is one of the
+    cutting words, where a repeated word gives way to another, at a line's end
+    and at the text's end."""
     data, offsets = utf8(column)
     starts, ends, first = words(data, offsets)
+    word = spans_hash(data, starts, ends)
     breaks = np.zeros(len(starts) + 1, bool)
     if len(starts):
         lines = np.r_[0, np.cumsum(data == 10)]
-        breaks[1:-1] = _STOPS[data[ends[:-1] - 1]] | (lines[starts[1:]] > lines[ends[:-1]])
+        changes = word[:-1] != word[1:]
+        changes[1:] &= word[:-2] == word[1:-1]
+        changes[:1] = False
+        breaks[1:-1] = changes | _STOPS[data[ends[:-1] - 1]] | (lines[starts[1:]] > lines[ends[:-1]]) | (word[:-1] % np.uint64(CUT_ODDS) == 0)
     breaks[first] = True
     breaks[-1] = True
     heads = np.flatnonzero(breaks)
-    return data, offsets, starts, ends, heads, np.searchsorted(heads, first)
+    return data, offsets, starts, word, heads, np.searchsorted(heads, first)
 
 
 def _runs(min_words: int):
@@ -44,7 +54,7 @@ def _runs(min_words: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            data, _, starts, ends, heads, rows = _sentences(batch.column("text"))
+            _, _, _, word, heads, rows = _sentences(batch.column("text"))
             if len(heads) < 2:
                 continue
             sentence = np.arange(len(heads) - 1)
@@ -56,7 +66,7 @@ def _runs(min_words: int):
             hi = np.r_[last[fits], sentence[fits_back] + 1]
             both = np.unique(lo * len(heads) + hi)
             lo, hi = both // len(heads), both % len(heads)
-            value = runs_hash(spans_hash(data, starts, ends), heads[lo], heads[hi]).view(np.int64)
+            value = runs_hash(word, heads[lo], heads[hi]).view(np.int64)
             of = row[lo]
             place = (lo - rows[of] << 32) | (hi - rows[of])
             yield pa.RecordBatch.from_arrays(
@@ -93,7 +103,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("text_hash"), pa.array(texts, pa.string()), pa.array(removed, pa.int64())], ["id", "text_hash", "text", "removed"])
 
 
-def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 25) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 20) -> DataFrame:
     """``docs`` with ``text_col`` freed of repeated passages, and
     ``removed_sentences`` (long) added.
 
