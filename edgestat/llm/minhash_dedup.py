@@ -155,8 +155,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     nodes = (
         sketches.where("n_shingles > 0")
         .groupBy("node")
-        .agg(F.min(F.struct("id", "text_hash", "n_shingles", "signature")).alias("first"))
-        .select("node", "first.*")
+        .agg(F.min(F.struct("id", "text_hash", "n_shingles", "signature")).alias("first"), F.min("id").alias("least"))
+        .select("node", "least", "first.*")
     )
     nodes = written(nodes, "nodes")
     keys = nodes.select("node", "signature").mapInArrow(_index_keys, "key long, node long")
@@ -170,10 +170,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     links = by_tile(members, "component").mapInArrow(_similar_sets(shingle_words, percent), "a long, b long")
     linked = components(links, "links")
 
-    groups = sketches.join(linked, "node", "left").withColumn("group", F.coalesce("component", "node"))
-    smallest = groups.where("n_shingles > 0").groupBy("group").agg(F.min("id").alias("smallest"))
+    groups = nodes.join(linked, "node", "left").select("node", "least", F.coalesce("component", "node").alias("group"))
+    smallest = groups.groupBy("group").agg(F.min("least").alias("smallest"))
+    smallest = written(groups.join(smallest, "group").select("node", "smallest"), "smallest")
     alone = F.col("n_shingles") == 0
     component = F.when(alone, F.col("id")).otherwise(F.col("smallest"))
-    return groups.join(smallest, "group", "left").select(
+    return sketches.join(smallest, "node", "left").select(
         F.col("id").alias(id_col), "n_shingles", component.alias("component_id"), F.col("id").eqNullSafe(component).alias("kept")
     )
