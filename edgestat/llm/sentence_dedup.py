@@ -41,7 +41,8 @@ def _sentences(column: pa.Array):
         lines = np.r_[0, np.cumsum(data == 10)]
         changes = word[:-1] != word[1:]
         changes[1:] &= word[:-2] == word[1:-1]
-        changes[:1] = False
+        heads = first[:-1]
+        changes[heads[heads < len(changes)]] = False
         breaks[1:-1] = changes | _STOPS[data[ends[:-1] - 1]] | (lines[starts[1:]] > lines[ends[:-1]]) | (word[:-1] % np.uint64(CUT_ODDS) == 0)
     breaks[first] = True
     breaks[-1] = True
@@ -120,10 +121,11 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     texts = docs.where(F.col(text_col).isNotNull()).select(key.alias("id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text"))
     runs = texts.mapInArrow(_runs(min_words), "run long, id long, text_hash long, place long")
     repeated = runs.groupBy("run").agg(F.count("*").alias("_n")).where("_n > 1").select("run")
+    repeated = written(repeated, "repeats")
     found = written(runs.join(repeated, "run"), "repeated_runs")
     occurrence = F.struct("id", "text_hash", "place")
     first = found.groupBy("run").agg(F.min(occurrence).alias("first"))
-    later = found.join(first, "run").where(occurrence != F.col("first"))
+    later = found.join(written(first, "first_runs"), "run").where(occurrence != F.col("first"))
     places = later.groupBy("id", "text_hash").agg(F.collect_set("place").alias("places"))
 
     cut = texts.join(places, ["id", "text_hash"]).dropDuplicates(["id", "text_hash"]).mapInArrow(_cut, "id long, text_hash long, text string, removed long")
