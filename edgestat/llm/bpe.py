@@ -28,8 +28,8 @@ WORD_END = "</w>"
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 SEPARATORS = re.compile(r"[\x1c-\x1f]")
-KNOWN_CHUNKS = 400_000
-BATCH_BYTES = 16 << 20
+KNOWN_CHUNKS = 300_000
+BATCH_BYTES = 8 << 20
 
 
 def byte_symbols() -> list[str]:
@@ -52,81 +52,96 @@ class WordBPE:
         self.tokens = [""] * (max(*vocabulary.values(), *self.special.values()) + 1)
         for token, number in {**vocabulary, **self.special}.items():
             self.tokens[number] = token
-        self.inner = [vocabulary[s] for s in byte_symbols()]
-        self.last = [vocabulary[s + WORD_END] for s in byte_symbols()]
+        symbols = byte_symbols()
+        self.inner = np.array([vocabulary[s] for s in symbols], np.int64)
+        self.last = np.array([vocabulary[s + WORD_END] for s in symbols], np.int64)
         merges = [m if isinstance(m, list) else m.split(" ") for m in spec["model"]["merges"]]
-        self.pairs = [(vocabulary[a], vocabulary[b]) for a, b in merges]
-        self.products = [vocabulary[a + b] for a, b in merges]
-        self.ranks = {a << 20 | b: rank for rank, (a, b) in reversed(list(enumerate(self.pairs)))}
+        self.pairs = np.array([(vocabulary[a], vocabulary[b]) for a, b in merges], np.int64).reshape(-1, 2)
+        self.products = np.array([vocabulary[a + b] for a, b in merges], np.int64)
+        codes = self.pairs[:, 0] << 20 | self.pairs[:, 1]
+        self.codes, self.ranks = np.unique(codes, return_index=True)
+        # Ranks whose product can start a pair of a lower rank.
+        lowest = np.full(len(self.tokens), len(merges))
+        np.minimum.at(lowest, self.pairs.ravel(), np.repeat(np.arange(len(merges)), 2))
+        self.early = lowest[self.products] < np.arange(len(merges))
         self.split_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.known: dict[str, bytes] = {}
 
-    def merge(self, words: list[list[int]]) -> list[list[int]]:
-        """The words' symbols after all merges."""
-        symbols = [s for word in words for s in (*word, -1)]
-        following = list(range(1, len(symbols) + 1))
-        before = list(range(-1, len(symbols) - 1))
-        ranks, pairs, products = self.ranks, self.pairs, self.products
-        index: dict[int, list[int]] = {}
-        for i in range(len(symbols) - 1):
-            if symbols[i] >= 0 and symbols[i + 1] >= 0:
-                rank = ranks.get(symbols[i] << 20 | symbols[i + 1])
-                if rank is not None:
-                    index.setdefault(rank, []).append(i)
-        active = list(index)
-        heapq.heapify(active)
+    def _occurrences(self, left: np.ndarray, right: np.ndarray, at: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """The mergeable pairs among left-right: each rank with its positions."""
+        code = left << 20 | right
+        spot = np.minimum(np.searchsorted(self.codes, code), len(self.codes) - 1)
+        found = np.flatnonzero(self.codes[spot] == code)
+        rank = self.ranks[spot[found]]
+        order = np.argsort(rank, kind="stable")
+        rank, at = rank[order], at[found[order]]
+        cuts = np.flatnonzero(np.diff(rank, prepend=-1)).tolist()
+        return zip(rank[cuts].tolist(), (at[i:j] for i, j in zip(cuts, [*cuts[1:], len(at)])))
+
+    def merge(self, words: list[bytes]) -> list[bytes]:
+        """Each word's ids after all merges, as little-endian unsigned 32-bit integers."""
+        if not words:
+            return []
+        raw = np.frombuffer(b"\xff" + b"\xff".join(words) + b"\xff", np.uint8)  # no UTF-8 text holds this byte
+        gap = raw == 255
+        symbols = np.where(gap, -1, np.where(np.append(gap[1:], True), self.last[raw], self.inner[raw]))
+        word = np.cumsum(gap)
+        after, before = np.arange(1, len(raw) + 1), np.arange(-1, len(raw) - 1)
+        index: dict[int, list[np.ndarray]] = {}
+        active: list[int] = []
+
+        def add(left: np.ndarray, right: np.ndarray, at: np.ndarray) -> None:
+            for rank, positions in self._occurrences(left, right, at):
+                if rank in index:
+                    index[rank].append(positions)
+                else:
+                    index[rank] = [positions]
+                    heapq.heappush(active, rank)
+
+        add(symbols[:-1], symbols[1:], np.arange(len(raw) - 1))
         while active:
             rank = heapq.heappop(active)
-            left, right = pairs[rank]
-            product = products[rank]
-            positions = sorted(index.pop(rank))
-            for n, i in enumerate(positions):
-                j = following[i]
-                if symbols[i] != left or symbols[j] != right:
-                    continue
-                k = following[j]
-                symbols[i], symbols[j] = product, -2
-                following[i], before[k] = k, i
-                h = before[i]
-                lowest = rank
-                if symbols[k] >= 0 and (new := ranks.get(product << 20 | symbols[k])) is not None:
-                    if new not in index:
-                        index[new] = []
-                        heapq.heappush(active, new)
-                    index[new].append(i)
-                    lowest = min(lowest, new)
-                if h >= 0 and symbols[h] >= 0 and (new := ranks.get(symbols[h] << 20 | product)) is not None:
-                    if new not in index:
-                        index[new] = []
-                        heapq.heappush(active, new)
-                    index[new].append(h)
-                    lowest = min(lowest, new)
-                if lowest < rank:  # the new pair goes before this rank's other positions
-                    if rank not in index:
-                        index[rank] = []
-                        heapq.heappush(active, rank)
-                    index[rank] += positions[n + 1 :]
-                    break
-        merged: list[list[int]] = [[]]
-        for symbol in symbols:
-            if symbol >= 0:
-                merged[-1].append(symbol)
-            elif symbol == -1:
-                merged.append([])
-        return merged[:-1]
+            lists = index.pop(rank)
+            at = lists[0] if len(lists) == 1 else np.unique(np.concatenate(lists))
+            left, right = self.pairs[rank]
+            at = at[symbols[at] == left]
+            at = at[symbols[after[at]] == right]
+            if self.early[rank] or left == right:  # one place per word, then what it made possible, then the rest
+                first = np.flatnonzero(np.diff(word[at], prepend=-1))
+                if len(first) < len(at):
+                    index[rank] = [np.delete(at, first)]
+                    heapq.heappush(active, rank)
+                    at = at[first]
+            if not len(at):
+                continue
+            gone = after[at]
+            end = after[gone]
+            symbols[at], symbols[gone] = self.products[rank], -2
+            after[at], before[end] = end, at
+            start = before[at]
+            add(np.concatenate([symbols[at], symbols[start]]), np.concatenate([symbols[end], symbols[at]]), np.concatenate([at, start]))
+        kept = symbols >= 0
+        ids = symbols[kept].astype("<u4").tobytes()
+        ends = (4 * np.cumsum(kept)[gap]).tolist()
+        return [ids[i:j] for i, j in zip(ends, ends[1:])]
 
     def _learn(self, chunks: set[str]) -> None:
         """Encode chunks of text without white space that aren't known yet."""
-        new = [c for c in chunks if c not in self.known]
         words: dict[str, int] = {}
-        parts = []
-        for chunk in new:
-            text = chunk if chunk.isascii() else unicodedata.normalize("NFC", chunk).replace("Σ", "σ")
-            parts.append([words.setdefault(w, len(words)) for w in WORDS.findall(text.lower())])
-        inner, last = self.inner, self.last
-        raw = [w.encode() for w in words]
-        ids = [np.array(m, "<u4").tobytes() for m in self.merge([[*(inner[b] for b in w[:-1]), last[w[-1]]] for w in raw])]
-        self.known.update((chunk, b"".join([ids[i] for i in part])) for chunk, part in zip(new, parts))
+        whole, whole_word, mixed, mixed_words = [], [], [], []
+        for chunk in chunks:
+            if chunk in self.known:
+                continue
+            text = (chunk if chunk.isascii() else unicodedata.normalize("NFC", chunk).replace("Σ", "σ")).lower()
+            if text.isalpha():
+                whole.append(chunk)
+                whole_word.append(words.setdefault(text, len(words)))
+            else:
+                mixed.append(chunk)
+                mixed_words.append([words.setdefault(w, len(words)) for w in WORDS.findall(text)])
+        ids = self.merge([w.encode() for w in words])
+        self.known.update(zip(whole, map(ids.__getitem__, whole_word)))
+        self.known.update((chunk, b"".join([ids[i] for i in part])) for chunk, part in zip(mixed, mixed_words))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers. Special
