@@ -17,7 +17,7 @@ from edgestat.llm.frames import written
 def _matching(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     """``docs`` joined to ``keys(doc_id, text_hash)`` by id and text."""
     keys = keys.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
-    text = F.coalesce("text", F.lit(""))
+    text = F.coalesce(docs["text"], F.lit(""))
     return docs.join(keys, docs["doc_id"].eqNullSafe(keys["_id"]) & (F.xxhash64(text) == keys["_hash"]), how)
 
 

@@ -19,8 +19,8 @@ ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?
 KINDS = ("assign", "access", "hex", "random")
 MIN_ASSIGNED = 12
 PATTERNS = {"assign": ASSIGN, "access": r"AKIA[A-Z0-9]{14,}", "hex": r"[0-9a-f]{16,}", "random": r"[A-Za-z0-9+/_=-]{20,}"}
-ALPHABET = 67
-SMOOTHING = 1.0
+CHARACTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_.=-"
+BACKOFF = 20.0
 MIN_RATIO = 1.0
 
 
@@ -38,7 +38,8 @@ def _pieces(text: Column, kind: int) -> Column:
 
 def _spans(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Every match (``row``, ``id``, ``kind``, ``start``, ``end``, ``match``), in
-    code points; a text without any has one row with a null kind."""
+    code points; a text without any has one row
+    with a null kind, and so has an assignment of too short a value."""
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     found = F.concat(*(_pieces(F.col("text"), k) for k in range(len(KINDS))))
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), text.alias("text"))
@@ -46,8 +47,9 @@ def _spans(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     before = Window.partitionBy("row", "kind").orderBy("nth")
     end = F.sum(F.col("gap") + F.char_length("match")).over(before)
     spans = spans.withColumn("end", end).withColumn("start", F.col("end") - F.char_length("match"))
-    value = F.regexp_extract("match", ASSIGN, 2)
-    return spans.select("row", "id", "text_hash", "kind", "start", "end", "match", ((F.col("kind") == 0) & (F.char_length(value) < MIN_ASSIGNED)).alias("short"))
+    spans = spans.withColumn("value", F.when(F.col("kind") == 0, F.regexp_extract("match", ASSIGN, 2)).otherwise(F.col("match")))
+    kind = F.when((F.col("kind") > 0) | (F.char_length("value") >= MIN_ASSIGNED), F.col("kind"))
+    return spans.select("row", "id", "text_hash", kind.alias("kind"), "start", "end", "match", "value")
 
 
 def _bigrams(tokens: DataFrame, token: str) -> DataFrame:
@@ -56,13 +58,24 @@ def _bigrams(tokens: DataFrame, token: str) -> DataFrame:
 
 
 def bigram_model(samples: DataFrame) -> DataFrame:
-    """``samples(token, random)`` to ``(pair, ratio)``: the log of how much more
-    likely the random strings' model continues the pair's first character with
-    its second than the identifiers' model does. At most ALPHABET**2 rows."""
-    counts = _bigrams(samples, "token").groupBy("pair").agg(F.sum(F.col("random").cast("long")).alias("r"), F.sum((~F.col("random")).cast("long")).alias("w"))
-    total = counts.groupBy(F.substring("pair", 1, 1).alias("first")).agg(F.sum("r").alias("all_r"), F.sum("w").alias("all_w"))
-    share = lambda n, of: (F.col(n) + SMOOTHING) / (F.col(of) + SMOOTHING * ALPHABET)
-    return counts.join(total, F.substring("pair", 1, 1) == F.col("first")).select("pair", (F.log(share("r", "all_r")) - F.log(share("w", "all_w"))).alias("ratio"))
+    """``samples(token, random)`` to ``(pair, ratio)`` for every pair of token
+    characters: the log of how much more likely the random strings' model
+    continues the first with the second than the identifiers' model does.
+
+    Both models lean on the second character's own frequency by ``BACKOFF``
+    observations, so pairs that no sample has are judged by their characters.
+    """
+    counts = _bigrams(samples, "token").groupBy("pair").agg(F.count_if("random").alias("random"), F.count_if(~F.col("random")).alias("word"))
+    characters = F.explode(F.array(*map(F.lit, CHARACTERS)))
+    grid = samples.sparkSession.range(1).select(characters.alias("a")).select("a", characters.alias("b"))
+    grid = grid.withColumn("pair", F.concat("a", "b")).join(F.broadcast(counts), "pair", "left").fillna(0)
+
+    def log_share(n: str) -> Column:
+        total = lambda *by: F.sum(n).over(Window.partitionBy(*by))
+        own = (total("b") + 1) / (total() + len(CHARACTERS))
+        return F.log((F.col(n) + BACKOFF * own) / (total("a") + BACKOFF))
+
+    return grid.select("pair", (log_share("random") - log_share("word")).alias("ratio"))
 
 
 def secret_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -74,25 +87,23 @@ def secret_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     name, a colon or equals sign and a value of 12 characters or more),
     ``access`` (AKIA keys), ``hex`` (16 or more lower-case digits). ``random``
     spans are tokens of 20 characters or more outside all of those whose mean
-    log-likelihood ratio per character is above ``MIN_RATIO``; a pair that no
-    sample has counts as 0.
+    log-likelihood ratio per character is above ``MIN_RATIO``.
 
     Null and empty texts have no spans; repeated rows are scanned one by one.
     """
-    spans = written(_spans(docs, id_col, text_col).where("kind is null or not short"), "secret_matches")
+    spans = written(_spans(docs, id_col, text_col), "secret_matches")
     rule = F.col("kind") < 3
     ahead = Window.partitionBy("row").orderBy("start").rangeBetween(Window.unboundedPreceding, 0)
     behind = Window.partitionBy("row").orderBy("start").rangeBetween(0, Window.unboundedFollowing)
     tokens = spans.join(spans.where("kind = 3").select("row").distinct(), "row", "left_semi")
     tokens = tokens.withColumn("_end", F.max(F.when(rule, F.col("end"))).over(ahead)).withColumn("_start", F.min(F.when(rule, F.col("start"))).over(behind))
     free = tokens.where("kind = 3 and coalesce(_end <= start, true) and coalesce(_start >= end, true)").select("row", "start", "match")
-    value = F.when(F.col("kind") == 0, F.regexp_extract("match", ASSIGN, 2)).otherwise(F.col("match"))
-    samples = spans.where(rule).select(value.alias("token"), F.lit(True).alias("random")).union(
+    samples = spans.where(rule).select(F.col("value").alias("token"), F.lit(True).alias("random")).union(
         free.where(F.col("match").rlike("^[A-Za-z_-]+$")).select("match", F.lit(False))
     )
     model = bigram_model(samples)
-    scored = _bigrams(free.select(F.col("match").alias("token")).distinct(), "token").join(F.broadcast(model), "pair", "left")
-    random = scored.groupBy("token").agg(F.avg(F.coalesce("ratio", F.lit(0.0))).alias("mean")).where(F.col("mean") > MIN_RATIO)
+    scored = _bigrams(free.select(F.col("match").alias("token")).distinct(), "token").join(F.broadcast(model), "pair")
+    random = scored.groupBy("token").agg(F.avg("ratio").alias("mean")).where(F.col("mean") > MIN_RATIO)
     added = free.join(random, free["match"] == random["token"]).select("row", "start", F.lit(True).alias("added"))
 
     span = F.struct("start", F.col("kind").alias("kind_no"), "end", F.element_at(F.array(*map(F.lit, KINDS)), F.col("kind") + 1).alias("kind"))
@@ -105,8 +116,8 @@ def redact(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", mask
     """``docs`` with every secret's characters replaced by ``mask``; overlapping
     spans become one mask. Texts without secrets, null ones included, stay as they are."""
     found = secret_spans(docs, id_col, text_col).where(F.size("found") > 0).dropDuplicates([id_col, "text_hash"]).select(F.col(id_col).alias("_id"), F.col("text_hash").alias("_hash"), "found")
-    joined = docs.join(found, docs[id_col].eqNullSafe(F.col("_id")) & (F.xxhash64(docs[text_col]) == F.col("_hash")), "left")
-    text = F.col(text_col)
+    joined = docs.join(found, docs[id_col].eqNullSafe(found["_id"]) & (F.xxhash64(docs[text_col]) == found["_hash"]), "left")
+    text = docs[text_col]
     start = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("at"))
 
     def step(done: Column, span: Column) -> Column:
@@ -114,5 +125,5 @@ def redact(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", mask
         fresh = F.concat(done["text"], gap, F.lit(mask))
         return F.struct(F.when(span["start"] >= done["at"], fresh).otherwise(done["text"]).alias("text"), F.greatest(done["at"], span["end"]).alias("at"))
 
-    masked = F.aggregate("found", start, step, lambda done: F.concat(done["text"], F.substring(text, (done["at"] + 1).cast("int"), F.lit(2**31 - 1))))
-    return joined.select(*(F.when(F.col("found").isNull(), docs[c]).otherwise(masked).alias(c) if c == text_col else docs[c] for c in docs.columns))
+    masked = F.aggregate(found["found"], start, step, lambda done: F.concat(done["text"], F.substring(text, (done["at"] + 1).cast("int"), F.lit(2**31 - 1))))
+    return joined.select(*(F.when(found["found"].isNull(), docs[c]).otherwise(masked).alias(c) if c == text_col else docs[c] for c in docs.columns))

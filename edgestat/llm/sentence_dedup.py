@@ -106,7 +106,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 20) -> DataFrame:
     """``docs`` with ``text_col`` freed of repeated passages, and
-    ``removed_sentences`` (long) added.
+    ``removed_sentences`` (long) added, or replaced if there is one.
 
     A passage is a run of at least two sentences with ``min_words`` words or
     more; letter case (A-Z) and white space don't count. Its first occurrence,
@@ -130,6 +130,6 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     cut = texts.join(places, ["id", "text_hash"]).dropDuplicates(["id", "text_hash"]).mapInArrow(_cut, "id long, text_hash long, text string, removed long")
     cut = written(cut, "cut_texts").select(F.col("id").alias("_cut_id"), F.col("text_hash").alias("_cut_hash"), F.col("text").alias("_cut_text"), "removed")
-    same = (key == F.col("_cut_id")) & (F.xxhash64(docs[text_col]) == F.col("_cut_hash"))
-    kept = [F.coalesce("_cut_text", docs[c]).alias(c) if c == text_col else docs[c] for c in docs.columns if c != "removed_sentences"]
-    return docs.join(cut, same, "left").select(*kept, F.coalesce("removed", F.lit(0)).cast("long").alias("removed_sentences"))
+    same = (F.coalesce(docs[id_col].cast("long"), F.lit(2**63 - 1)) == cut["_cut_id"]) & (F.xxhash64(docs[text_col]) == cut["_cut_hash"])
+    kept = [F.coalesce(cut["_cut_text"], docs[c]).alias(c) if c == text_col else docs[c] for c in docs.columns if c != "removed_sentences"]
+    return docs.join(cut, same, "left").select(*kept, F.coalesce(cut["removed"], F.lit(0)).cast("long").alias("removed_sentences"))
