@@ -59,6 +59,8 @@ SPACED_SECONDS = Dialect(r"^(\d{8} \d{2}:\d{2}:\d{2})$", "yyyyMMdd HH:mm:ss")
 # yyyy-MM-dd'T'HH:mm:ss with an optional ignored 'Z', local (CPU metrics)
 ISO_SECONDS_OPT_Z = Dialect(r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2})Z?$", "yyyy-MM-dd'T'HH:mm:ss")
 
+MAX_SPAN_MS = 9e15
+
 
 def to_epoch_ms(c: Column, dialect: Dialect, local_offset: str = LOCAL_OFFSET) -> Column:
     """Epoch ms of ``c`` read in ``dialect``; null when the text does not
@@ -106,6 +108,11 @@ def format_hour(ms: Column, offset_ms: int = LOCAL_OFFSET_MS, sep: str = " ") ->
     return F.concat(date, F.lit(sep), _two(hh))
 
 
+def span_ms(millis: Column) -> Column:
+    """A duration as whole milliseconds; null when it is too long to add to a time."""
+    return F.when(F.abs(millis) <= F.lit(MAX_SPAN_MS), millis.try_cast("long"))
+
+
 def floor_to(ms: Column, width_ms: int) -> Column:
     """Floor epoch ms to a multiple of ``width_ms``."""
     return ms - F.pmod(ms, F.lit(width_ms))

@@ -165,7 +165,7 @@ def _zte_layout(topic: str, facts: bool) -> Layout:
     def columns(line: Line) -> dict[str, Column]:
         a, b, t = line.v("a"), line.v("b"), line.v("t")
         seconds = line.f(9).try_cast("double")
-        millis = (seconds * F.lit(1000.0)).cast("long")
+        millis = times.span_ms(seconds * F.lit(1000.0))
         hit_status = java_trim(line.f(11))
         filesize = F.get(b, 1).try_cast("double")
         if facts:

@@ -1,9 +1,8 @@
 """Dimension joins: customer domains and the server inventory.
 
-Dimensions are small, but a broadcast is only used after their size is
-checked; above the bound the join is left to Spark's shuffle join (with
-adaptive execution). Joins are left joins with plain SQL semantics:
-unknown keys give nulls and a key listed twice repeats the row.
+Spark broadcasts a dimension or shuffles it, by its size in bytes. Joins are
+left joins with plain SQL semantics: unknown keys give nulls and a key listed
+twice repeats the row.
 """
 
 from __future__ import annotations
@@ -11,24 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows up to which a dimension is broadcast to every task.
-MAX_BROADCAST_ROWS = 2_000_000
-
-
-def bounded_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(dim)`` when it has at most ``max_rows`` rows, else ``dim``.
-
-    The check reads at most ``max_rows + 1`` rows of the (already pruned)
-    dimension, so it is cheap for the small tables it is meant for.
-    """
-    if dim.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(dim)
-    return dim
-
-
 def join_business(df: DataFrame, domains: DataFrame, key: str = "reqdomain") -> DataFrame:
     """Add ``busi_name`` by ``key = domain`` (exact, case-sensitive)."""
-    dim = bounded_broadcast(domains.select(F.col("domain").alias("__domain"), "busi_name"))
+    dim = domains.select(F.col("domain").alias("__domain"), "busi_name")
     return df.join(dim, F.col(key) == F.col("__domain"), "left").drop("__domain")
 
 
@@ -38,5 +22,5 @@ def join_region(df: DataFrame, servers: DataFrame, key: str = "server_ip", regio
     cols = [F.col("busi_ipv4").alias("__ipv4"), F.col("region").alias(region_as)]
     if with_group:
         cols.append("busi_grpname")
-    dim = bounded_broadcast(servers.select(*cols))
+    dim = servers.select(*cols)
     return df.join(dim, F.col(key) == F.col("__ipv4"), "left").drop("__ipv4")

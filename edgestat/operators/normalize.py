@@ -47,6 +47,11 @@ QUOTE = '"'
 
 BAD_ENVELOPE = "bad_envelope"
 UNKNOWN_TOPIC = "unknown_topic"
+BAD_DURATION = "bad_duration"
+
+# Columns of the record and its envelope that a parsed table can carry.
+CARRIED = ("arrival", "value", "tags", "env_serverip")
+ENDPOINTS = ("reqstarttime", "reqendtime", "starttime", "endtime")
 
 
 class Line:
@@ -129,14 +134,16 @@ def _reason(layout: Layout, line: Line) -> Column:
     return expr
 
 
-def parse(records: DataFrame, layouts: Sequence[Layout], with_columns: bool = True) -> DataFrame:
+def parse(records: DataFrame, layouts: Sequence[Layout], with_columns: bool = True, carry: Sequence[str] = CARRIED) -> DataFrame:
     """Parse ``records`` with the layout of each row's topic.
 
-    Returns the record keys, ``arrival`` (broker time, epoch ms), ``value``,
-    ``city_tag`` (first envelope tag), ``reason`` and, when
-    ``with_columns``, the layouts' output columns (all layouts must then
-    share one schema). Records of topics without a layout get the reason
-    ``unknown_topic``.
+    Returns the record keys, the columns named in ``carry`` (``arrival`` is the
+    broker time in epoch ms), ``reason`` and, when ``with_columns``, the
+    layouts' output columns (all layouts must then share one schema). Every
+    column costs work on every line, so carry the raw ``value`` only where
+    rejected lines are wanted. Records of topics without a layout get the
+    reason ``unknown_topic``; lines whose duration leads to no valid start or
+    end get ``bad_duration``.
     """
     if with_columns:
         first = layouts[0].schema
@@ -163,9 +170,14 @@ def parse(records: DataFrame, layouts: Sequence[Layout], with_columns: bool = Tr
 
     lines = {lay.name: Line(lay.name) for lay in layouts}
     reason = _by_topic(((lay.topic, _reason(lay, lines[lay.name])) for lay in layouts), F.lit(UNKNOWN_TOPIC))
-    out = [*RECORD_KEYS, "arrival", "value", F.col("tags").alias("tags"), F.col("serverip").alias("env_serverip"), reason.alias("reason")]
+    built = {lay.name: lay.columns(lines[lay.name]) for lay in layouts}
+    for end in ENDPOINTS:
+        there = [(lay.topic, built[lay.name][end].isNull()) for lay in layouts if end in built[lay.name]]
+        if there:
+            reason = F.coalesce(reason, F.when(_by_topic(there), F.lit(BAD_DURATION)))
+    carried = {"arrival": F.col("arrival"), "value": F.col("value"), "tags": F.col("tags"), "env_serverip": F.col("serverip").alias("env_serverip")}
+    out = [*RECORD_KEYS, *(carried[c] for c in carry), reason.alias("reason")]
     if with_columns:
-        built = {lay.name: lay.columns(lines[lay.name]) for lay in layouts}
         for f in layouts[0].schema:
             expr = _by_topic((lay.topic, built[lay.name][f.name]) for lay in layouts)
             out.append(expr.cast(f.dataType).alias(f.name))

@@ -154,7 +154,7 @@ def zte_requests(topic: str = ZTE_TOPIC) -> Layout:
 
 
 def _fact(end: Column, duration_ms: Column, nbytes: Column | None, **cols) -> dict[str, Column]:
-    start = end - duration_ms.cast("long") if duration_ms is not None else end
+    start = end - times.span_ms(duration_ms) if duration_ms is not None else end
     flags = cols["flags"]
     return {
         "server_ip": cols["server_ip"],

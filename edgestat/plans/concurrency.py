@@ -32,17 +32,14 @@ def peak_concurrency(facts: DataFrame, key: str = "server_ip", start: str = "sta
     get peak 0 and a null time."""
     first = (F.ceil(F.col(start) / F.lit(1000)) * F.lit(1000)).cast("long")
     last = (F.floor(F.col(end) / F.lit(1000)) * F.lit(1000)).cast("long")
-    spans = facts.select(key, first.alias("a"), last.alias("b")).where(F.col("a") <= F.col("b"))
+    # A request without a whole second changes nothing, but keeps its key in the result.
+    spans = facts.select(key, first.alias("a"), F.greatest(last + F.lit(1000), first).alias("b"))
     deltas = spans.select(key, F.explode(F.array(
         F.struct(F.col("a").alias("t"), F.lit(1).alias("delta")),
-        F.struct((F.col("b") + F.lit(1000)).alias("t"), F.lit(-1).alias("delta")),
+        F.struct(F.col("b").alias("t"), F.lit(-1).alias("delta")),
     )).alias("e")).select(key, "e.t", "e.delta")
-    running = running_total(deltas, key)
-    peaks = running.groupBy(key).agg(F.max("running").alias("peak"))
-    at = running.join(peaks, key).where(F.col("running") == F.col("peak")).groupBy(key, "peak").agg(F.min("t").alias("peak_at"))
-    keys = facts.select(key).distinct()
-    out = keys.join(at, key, "left")
-    return out.select(key, F.coalesce(F.col("peak"), F.lit(0)).cast("bigint").alias("peak"), F.col("peak_at").cast("bigint"))
+    peak = running_total(deltas, key).groupBy(key).agg(F.max(F.struct("running", (-F.col("t")).alias("t"))).alias("p"))
+    return peak.select(key, F.col("p.running").cast("bigint").alias("peak"), F.when(F.col("p.running") > 0, -F.col("p.t")).alias("peak_at"))
 
 
 def concurrency_timeline(facts: DataFrame, first_ms: int, count: int, step_ms: int = 60_000, start: str = "starttime", end: str = "endtime") -> DataFrame:

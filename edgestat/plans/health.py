@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from edgestat.functions.times import floor_to
 from edgestat.operators import b2b_layouts, normalize, ott_layouts
-from edgestat.operators.dimensions import bounded_broadcast
 from edgestat.operators.prorate import BUCKET_MS
 from edgestat.plans.logs import event_hour
 
@@ -85,8 +84,8 @@ def unmatched_dimensions(landed: DataFrame, domains: DataFrame, servers: DataFra
     the anti-joins then see one row per key."""
     dom = landed.groupBy(F.col("reqdomain").alias("value")).agg(F.count(F.lit(1)).alias("fact_rows"))
     srv = landed.groupBy(F.col("server_ip").alias("value")).agg(F.count(F.lit(1)).alias("fact_rows"))
-    known_dom = bounded_broadcast(domains.select(F.col("domain").alias("value")).distinct())
-    known_srv = bounded_broadcast(servers.select(F.col("busi_ipv4").alias("value")).distinct())
+    known_dom = domains.select(F.col("domain").alias("value")).distinct()
+    known_srv = servers.select(F.col("busi_ipv4").alias("value")).distinct()
     a = dom.join(known_dom, "value", "left_anti").select(F.lit("domain").alias("kind"), "value", "fact_rows")
     b = srv.join(known_srv, "value", "left_anti").select(F.lit("server").alias("kind"), "value", "fact_rows")
     return a.unionByName(b).withColumn("fact_rows", F.col("fact_rows").cast("bigint"))

@@ -57,7 +57,7 @@ def write_versioned(spark: SparkSession, df: DataFrame, store: str, partition_co
     after the write completed: the version folder is named in ``_CURRENT``,
     which is replaced last. Returns the version folder."""
     version = f"{store.rstrip('/')}/v={uuid.uuid4().hex}"
-    df.repartition(*[F.col(c) for c in partition_cols]).write.mode("errorifexists").partitionBy(*partition_cols).parquet(version)
+    df.hint("rebalance", *partition_cols).write.mode("errorifexists").partitionBy(*partition_cols).parquet(version)
     pointer = spark.createDataFrame([(version,)], "version STRING")
     pointer.coalesce(1).write.mode("overwrite").text(f"{store.rstrip('/')}/{CURRENT_FILE}")
     return version

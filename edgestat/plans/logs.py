@@ -17,14 +17,14 @@ from edgestat.operators import b2b_layouts, normalize, ott_layouts, prorate
 from edgestat.operators.normalize import Layout
 
 
-def parsed(records: DataFrame, layouts: Sequence[Layout], with_columns: bool = True) -> DataFrame:
+def parsed(records: DataFrame, layouts: Sequence[Layout], with_columns: bool = True, carry: Sequence[str] = normalize.CARRIED) -> DataFrame:
     """Records of the layouts' topics, parsed, with a reject ``reason``."""
-    return normalize.parse(normalize.for_topics(records, [lay.topic for lay in layouts]), layouts, with_columns)
+    return normalize.parse(normalize.for_topics(records, [lay.topic for lay in layouts]), layouts, with_columns, carry)
 
 
 def accepted(records: DataFrame, layouts: Sequence[Layout], extra: Sequence[str] = ()) -> DataFrame:
     """Accepted lines of the layouts' topics with their typed columns."""
-    p = parsed(records, layouts)
+    p = parsed(records, layouts, carry=[c for c in extra if c in normalize.CARRIED])
     cols = [*normalize.RECORD_KEYS, *extra, *schemas.names(layouts[0].schema)]
     return p.where(F.col("reason").isNull()).select(*cols)
 

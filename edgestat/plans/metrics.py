@@ -25,11 +25,13 @@ def cpu_samples(records: DataFrame, metric: str = METRIC) -> DataFrame:
     decimal, whether quoted or a bare number (whose text is checked as
     written, since a parsed number may come back in exponent form).
     """
-    outer = F.from_json(F.col("value"), SAMPLE)
+    # Behind a generator the parsed record is one column, not a parse per field.
+    read = records.select(*RECORD_KEYS, F.col("value").alias("raw"), F.explode(F.array(F.from_json("value", SAMPLE))).alias("outer"))
+    outer = F.col("outer")
     staged = barrier(
-        records.select(
+        read.select(
             *RECORD_KEYS,
-            F.col("value").alias("raw"),
+            "raw",
             outer["name"].alias("name"),
             outer["timestamp"].alias("ts_text"),
             outer["value"].alias("value_text"),

@@ -221,3 +221,57 @@ def kpi_store_hourly_rollup(store: DataFrame) -> DataFrame:
     return agg.withColumn("avg_firsttime", F.try_divide(F.col("__ft"), F.nullif(F.col("__total"), F.lit(0)).cast("double"))).drop(
         "__ft", "__total"
     )
+
+
+def origin_incidents(slices: DataFrame, min_share: float = 0.1, width_ms: int = BUCKET_MS) -> DataFrame:
+    """Longest runs of buckets in which at least ``min_share`` of a domain's
+    slices have an origin error, with the requests they touched.
+
+    ``slices`` carry their request's key (topic, partition, offset). Windows see
+    one row per domain and bucket; requests are joined to the incidents after.
+    """
+    share = F.avg("upstream_5xx").alias("share")
+    bad = slices.groupBy("reqdomain", "timestamp").agg(share).where(F.col("share") >= min_share)
+    number = F.row_number().over(Window.partitionBy("reqdomain").orderBy("timestamp"))
+    runs = bad.withColumn("start", F.col("timestamp") - number * F.lit(width_ms))
+    whole = Window.partitionBy("reqdomain", "start")
+    runs = runs.select(
+        "reqdomain", "timestamp", F.min("timestamp").over(whole).alias("start_time"),
+        (F.max("timestamp").over(whole) + width_ms).alias("end_time"), F.max("share").over(whole).alias("worst_share"),
+    )
+    key = ["reqdomain", "start_time", "end_time", "worst_share"]
+    requests = slices.join(runs, ["reqdomain", "timestamp"]).groupBy(*key, "topic", "partition", "offset").agg(
+        F.max("upstream_5xx").alias("origin"), F.max("httpstatus_5xx").alias("client"), F.first("server_ip").alias("server_ip")
+    )
+    count = lambda c: c.cast("bigint")
+    return requests.groupBy(*key).agg(
+        count(F.count("*")).alias("requests"), count(F.sum("origin")).alias("origin_errors"), count(F.sum("client")).alias("client_errors"),
+        F.count_distinct(F.when(F.col("origin") == 1, F.col("server_ip"))).alias("servers"),
+    ).select("reqdomain", "start_time", "end_time", "requests", "origin_errors", "client_errors", "servers", "worst_share")
+
+
+def group_balance(traffic: DataFrame, servers: DataFrame) -> DataFrame:
+    """How evenly each server group shares its bytes per bucket; ``traffic`` has
+    slices with ``server_ip``, ``timestamp`` and ``filesize``."""
+    members = servers.select("busi_grpname", F.col("busi_ipv4").alias("server_ip")).where("busi_grpname is not null and server_ip is not null").distinct()
+    sizes = members.groupBy("busi_grpname").agg(F.count("*").alias("members"))
+    per = traffic.groupBy("server_ip", F.col("timestamp").alias("time_stamp")).agg(F.sum("filesize").alias("bytes"))
+    busiest = F.min(F.struct((-F.col("bytes")).alias("less"), "server_ip")).alias("busiest")
+    groups = per.join(members, "server_ip").groupBy("busi_grpname", "time_stamp").agg(F.count("*").alias("active"), F.sum("bytes").alias("bytes"), busiest)
+    top = -F.col("busiest.less")
+    return groups.join(sizes, "busi_grpname").select(
+        "busi_grpname", "time_stamp", "members", (F.col("members") - F.col("active")).alias("idle"), "bytes",
+        F.col("busiest.server_ip").alias("busiest_server"), top.alias("busiest_bytes"),
+        F.when(F.col("bytes") != 0, top / (F.col("bytes") / F.col("members"))).alias("peak_to_mean"),
+    )
+
+
+def surplus_deliveries(records: DataFrame) -> DataFrame:
+    """Records whose topic and value were delivered before; the first delivery
+    is the one with the smallest partition and offset. Values are compared by
+    their text, but only their hashes and places are sorted."""
+    digest = F.sha2("value", 256)
+    keyed = records.where("value is not null").select("topic", "partition", "offset", digest.alias("digest"))
+    firsts = keyed.groupBy("topic", "digest").agg(F.min(F.struct("partition", "offset")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    surplus = keyed.join(firsts, ["topic", "digest"]).where(F.struct("partition", "offset") != F.col("first")).select("topic", "partition", "offset")
+    return records.join(surplus.distinct(), ["topic", "partition", "offset"], "left_semi")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from edgestat import schemas
 from edgestat.operators import intervals, kpi
 from edgestat.plans import landed, reports
-from edgestat.session import new_work_dir
+from edgestat.session import lasting_dir, new_work_dir
 from edgestat.sinks.files import publish_report
 from edgestat.sources.tables import B2B_LANDED, BUSI_DOMAIN, BUSI_SERVER, OTT_LANDED, read_table, table_path
 
@@ -86,7 +86,7 @@ def b2b_snapshot_report(spark: SparkSession, root: str) -> DataFrame:
         _landed(spark, root), read_table(spark, root, BUSI_DOMAIN), read_table(spark, root, BUSI_SERVER), REPORT_NOW_MS
     )
     work = new_work_dir(spark, "b2b_snapshot_report")
-    return publish_report(spark, report, f"{work}/history", f"{work}/latest")
+    return publish_report(spark, report, lasting_dir(spark, "b2b_snapshot_history"), f"{work}/latest")
 
 
 def b2b_minute_report(spark: SparkSession, root: str) -> DataFrame:
@@ -94,27 +94,31 @@ def b2b_minute_report(spark: SparkSession, root: str) -> DataFrame:
     report = reports.b2b_minute_report(
         _landed(spark, root), read_table(spark, root, BUSI_DOMAIN), read_table(spark, root, BUSI_SERVER), REPORT_NOW_MS
     )
-    work = new_work_dir(spark, "b2b_minute_report")
-    return publish_report(spark, report, f"{work}/history")
+    return publish_report(spark, report, lasting_dir(spark, "b2b_minute_history"))
 
 
 def b2b_vendor_city_report(spark: SparkSession, root: str) -> DataFrame:
     """Each vendor's web traffic per server, domain and city over the trailing
     settled five minutes, appended to that vendor's history table."""
     facts, domains = _landed(spark, root), read_table(spark, root, BUSI_DOMAIN)
-    work = new_work_dir(spark, "b2b_vendor_city_report")
     outs = []
     for vendor in ("fh", "hy", "zte"):
         report = reports.b2b_vendor_city_report(facts, domains, vendor, REPORT_NOW_MS, VENDOR_WINDOW_SECONDS)
-        outs.append(publish_report(spark, report, f"{work}/history_{vendor}"))
+        outs.append(publish_report(spark, report, lasting_dir(spark, f"b2b_city_history_{vendor}")))
     return reduce(DataFrame.unionByName, outs)
 
 
+def b2b_vendor_city_report_single(spark: SparkSession, root: str, vendor: str = "fh") -> DataFrame:
+    """One vendor's part of that report, appended to the history that the
+    vendors share."""
+    report = reports.b2b_vendor_city_report(_landed(spark, root), read_table(spark, root, BUSI_DOMAIN), vendor, REPORT_NOW_MS, VENDOR_WINDOW_SECONDS)
+    return publish_report(spark, report, lasting_dir(spark, "b2b_city_history"))
+
+
 def ott_snapshot_report(spark: SparkSession, root: str) -> DataFrame:
     """Video concurrency, delay and status mix at the settled instant."""
     report = reports.ott_snapshot_report(read_table(spark, root, OTT_LANDED), read_table(spark, root, BUSI_SERVER), REPORT_NOW_MS)
-    work = new_work_dir(spark, "ott_snapshot_report")
-    return publish_report(spark, report, f"{work}/history")
+    return publish_report(spark, report, lasting_dir(spark, "ott_snapshot_history"))
 
 
 def b2b_snapshot_series(spark: SparkSession, root: str) -> DataFrame:

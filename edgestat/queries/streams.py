@@ -15,6 +15,7 @@ from edgestat import schemas
 from edgestat.operators import kpi, ott_layouts
 from edgestat.plans import analytics, logs, metrics
 from edgestat.session import new_work_dir
+from edgestat.sinks.files import read_quarantine
 from edgestat.sources.tables import (
     B2B_KPI_STATE,
     B2B_RECORDS,
@@ -26,14 +27,14 @@ from edgestat.sources.tables import (
     read_table,
 )
 from edgestat.streaming import kpi_stream, landing, side_jobs
-from edgestat.streaming.replay_check import replay_check
+from edgestat.streaming.replay_check import replay_check, replay_summary
 
 GRID_FIRST_MS = 1_709_510_400_000
 GRID_BUCKETS = 48
 
 
 def _stream(spark: SparkSession, root: str, table: str) -> DataFrame:
-    return read_record_stream(spark, root, f"{table}.parquet")
+    return read_record_stream(spark, root, table)
 
 
 def b2b_kpi_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -71,7 +72,7 @@ def ott_fh_quarantine_stream(spark: SparkSession, root: str) -> DataFrame:
     work = new_work_dir(spark, "ott_fh_quarantine_stream")
     writer = side_jobs.quarantine_writer(lambda: [ott_layouts.fh_requests()], [ott_layouts.FH_TOPIC], f"{work}/quarantine")
     side_jobs.run_side_stream(_stream(spark, root, OTT_RECORDS), writer, f"{work}/checkpoint")
-    return side_jobs.read_batch_quarantine(spark, f"{work}/quarantine")
+    return read_quarantine(spark, f"{work}/quarantine")
 
 
 def cpu_metrics_index(spark: SparkSession, root: str) -> DataFrame:
@@ -89,6 +90,12 @@ def kpi_stream_replay_check(spark: SparkSession, root: str) -> DataFrame:
     return replay_check(spark, read_records(spark, root, B2B_RECORDS), read_table(spark, root, B2B_KPI_STATE), work)
 
 
+def ott_kpi_replay_check(spark: SparkSession, root: str) -> DataFrame:
+    """The same proof for the video KPI store, summed up per vendor and view type."""
+    work = new_work_dir(spark, "ott_kpi_replay_check")
+    return replay_summary(spark, read_records(spark, root, OTT_RECORDS), read_table(spark, root, OTT_KPI_STATE), work, kpi_stream.OTT, ["vendor", "viewtype"])
+
+
 def cpu_samples(spark: SparkSession, root: str) -> DataFrame:
     """CPU-seconds counter samples with flattened labels."""
     return metrics.cpu_samples(read_records(spark, root, CPU_RECORDS))

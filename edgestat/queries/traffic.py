@@ -81,6 +81,26 @@ def b2b_traffic_anomalies(spark: SparkSession, root: str) -> DataFrame:
     return traffic.traffic_anomalies(bucket_kpi, GRID_FIRST_MS, GRID_BUCKETS)
 
 
+def b2b_origin_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """Spells in which a domain's origin keeps failing, and the errors that
+    reached clients."""
+    return traffic.origin_incidents(logs.b2b_slices(_b2b(spark, root)))
+
+
+def server_group_balance(spark: SparkSession, root: str) -> DataFrame:
+    """How evenly each server group shares web and video traffic per bucket."""
+    columns = ["server_ip", "timestamp", "filesize"]
+    web = logs.b2b_slices(_b2b(spark, root)).select(*columns)
+    video = logs.ott_slices(read_records(spark, root, OTT_RECORDS)).select(*columns)
+    return traffic.group_balance(web.unionByName(video), read_table(spark, root, BUSI_SERVER))
+
+
+def b2b_kpi_redelivery_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """What redelivered web records added to each KPI key: the amounts to subtract."""
+    surplus = logs.b2b_slices(traffic.surplus_deliveries(_b2b(spark, root)))
+    return kpi.b2b_bucket_kpi(surplus).drop("format_timestamp")
+
+
 def b2b_business_traffic(spark: SparkSession, root: str) -> DataFrame:
     """Hourly delivered bytes per customer business."""
     return traffic.business_traffic(logs.b2b_slices(_b2b(spark, root)), read_table(spark, root, BUSI_DOMAIN))

@@ -50,3 +50,8 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     never reused, so no run has to clear another's files."""
     root = checkpoint_root(spark)
     return f"{root.rstrip('/')}/edgestat/{name}/{uuid.uuid4().hex}"
+
+
+def lasting_dir(spark: SparkSession, name: str) -> str:
+    """The folder of ``name`` under the checkpoint root that all runs share."""
+    return f"{checkpoint_root(spark).rstrip('/')}/edgestat/{name}"

@@ -24,6 +24,7 @@ B2B_KPI_STATE = "b2b_kpi_state"
 OTT_KPI_STATE = "ott_kpi_state"
 BUSI_DOMAIN = "busi_domain"
 BUSI_SERVER = "busi_server"
+MAX_TRIGGER_BYTES = 8 << 30
 
 _SCHEMAS = {
     B2B_RECORDS: schemas.RECORDS,
@@ -51,35 +52,23 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(table_path(root, name))
 
 
-def read_records(spark: SparkSession, root: str, name: str, topics: Iterable[str] | None = None, balance: bool = True) -> DataFrame:
-    """A record table, optionally only some topics (pushed to the scan).
-
-    Parsing is CPU-bound per line. When the scan yields fewer partitions than
-    the session has cores (a few large row groups), the lines are spread
-    round-robin so every core parses; a large table already has more scan
-    partitions than cores and is left as it is, with no extra shuffle.
-    """
+def read_records(spark: SparkSession, root: str, name: str, topics: Iterable[str] | None = None) -> DataFrame:
+    """A record table, optionally only some topics (pushed to the scan)."""
     df = read_table(spark, root, name)
-    if topics is not None:
-        df = df.where(F.col("topic").isin(*list(topics)))
-    if balance:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
-    return df
+    return df if topics is None else df.where(F.col("topic").isin(*list(topics)))
 
 
-def read_record_stream(spark: SparkSession, folder: str, file_glob: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A record table as a stream: every Parquet file under ``folder``
-    matching ``file_glob`` is read once, in the order files appear.
+def read_record_stream(spark: SparkSession, root: str, name: str, max_bytes_per_trigger: int = MAX_TRIGGER_BYTES) -> DataFrame:
+    """Record table ``name`` under ``root`` as a stream, whether it is one file
+    or a folder of part files. Files are read once, in the order they appear;
+    a backlog comes in batches of about ``max_bytes_per_trigger``.
 
     Offline stand-in for a Kafka subscription; the Kafka form is
     :func:`read_kafka_stream`.
     """
-    reader = spark.readStream.schema(schemas.RECORDS).option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    path = table_path(root, name)
+    # A file source takes a single file only through a glob; this one matches just the table.
+    return spark.readStream.schema(schemas.RECORDS).option("maxBytesPerTrigger", max_bytes_per_trigger).parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def read_kafka_stream(spark: SparkSession, servers: str, topics: Iterable[str], starting_offsets: str = "latest") -> DataFrame:

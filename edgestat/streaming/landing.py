@@ -13,16 +13,18 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from edgestat.operators import b2b_layouts, normalize, ott_layouts
 from edgestat.plans.logs import event_hour
+from edgestat.sinks.files import read_parts
 from edgestat.streaming.kpi_stream import write_batch_quarantine
 
 
 def land_batch(facts: DataFrame, store: str, batch_id: int) -> None:
     out = facts.withColumn("batch", F.lit(int(batch_id)).cast("long"))
     (
-        out.repartition("vendor", "hour")
+        out.hint("rebalance", "vendor", "hour")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("vendor", "hour", "batch")
@@ -77,10 +79,7 @@ def run_landing_stream(spark: SparkSession, source: DataFrame, work: str, writer
         .start()
     )
     query.awaitTermination()
-    try:
-        landed = spark.read.parquet(store)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
-    return landed.drop("batch")
+    keys = T.StructType.fromDDL("topic STRING, partition INT, offset BIGINT")
+    levels = T.StructType.fromDDL("vendor STRING, hour STRING, batch BIGINT")
+    columns = [f for f in schema if f.name != "vendor"]
+    return read_parts(spark, store, T.StructType([*keys, *columns, *levels])).drop("batch")

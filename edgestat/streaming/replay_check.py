@@ -1,14 +1,10 @@
-"""Prove the additive KPI sink is replay-safe.
-
-The records are landed as a file feed with one file per broker arrival
-hour, so each micro-batch is one hour of arrivals. A clean stream drains
-the feed into one store. A second stream drains the first half of the
-hours with every batch id delivered twice to the sink, is stopped, has
-its last commit removed (as if the driver died after the sink wrote but
-before the batch was committed), and is restarted from its checkpoint
-with the rest of the feed, so the uncommitted batch is delivered once
-more. The two stores must agree; the result lists every key where they
-do not, with the first measure that differs.
+"""Prove that an additive KPI sink is replay-safe.
+
+A clean stream drains all records into one store. A second stream gets them
+hour by hour, as the broker received them, and delivers every batch to the
+sink twice; midway its last commit is removed, as if the driver had died after
+the sink wrote but before the batch was committed, so that the restart from the
+checkpoint delivers it once more. Both stores must agree.
 """
 
 from __future__ import annotations
@@ -18,26 +14,25 @@ from pyspark.sql import functions as F
 
 from edgestat import schemas
 from edgestat.functions.times import format_hour
+from edgestat.sinks.files import names_in
 from edgestat.sinks.kpi_store import KpiStore
-from edgestat.sources.tables import read_record_stream
 from edgestat.streaming import kpi_stream
 
 # Relative tolerance for sums of doubles added in a different order.
 REL_TOL = 1e-9
 
 
-def _land_feed(records: DataFrame, folder: str, hours: list[str]) -> None:
-    part = records.withColumn("__hour", format_hour(F.unix_millis(F.col("timestamp")), sep="-")).where(F.col("__hour").isin(*hours))
-    for hour in hours:
-        # One file per hour: each file becomes one micro-batch.
-        part.where(F.col("__hour") == hour).drop("__hour").coalesce(1).write.mode("errorifexists").parquet(f"{folder}/{hour}")
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = path(source).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(path(target).getParent())
+    fs.rename(path(source), path(target))
 
 
 def _feed_stream(spark: SparkSession, folder: str) -> DataFrame:
     return (
         spark.readStream.schema(schemas.RECORDS)
         .option("recursiveFileLookup", "true")
-        .option("maxFilesPerTrigger", 1)
         .option("pathGlobFilter", "*.parquet")
         .parquet(folder)
     )
@@ -63,43 +58,65 @@ def differences(a: DataFrame, b: DataFrame, keys, measures) -> DataFrame:
     j = left.join(right, list(keys), "full_outer")
     expr = F.when(F.col("__a").isNull() | F.col("__b").isNull(), F.lit("missing"))
     for m in measures:
-        x, y = F.col(f"a__{m}").cast("double"), F.col(f"b__{m}").cast("double")
+        x, y = F.col(f"a__{m}").try_cast("double"), F.col(f"b__{m}").try_cast("double")
+        if m == "format_timestamp":
+            expr = expr.when(~F.col(f"a__{m}").eqNullSafe(F.col(f"b__{m}")), F.lit(m))
+            continue
         differ = F.abs(x - y) > F.lit(REL_TOL) * F.greatest(F.abs(x), F.abs(y), F.lit(1.0))
         expr = expr.when(~x.eqNullSafe(y) & F.coalesce(differ, F.lit(True)), F.lit(m))
     return j.select(*keys, expr.alias("column_name")).where(F.col("column_name").isNotNull())
 
 
-def replay_check(spark: SparkSession, records: DataFrame, seed: DataFrame, work: str) -> DataFrame:
-    spec = kpi_stream.B2B
-    hours = sorted(
-        r["h"]
-        for r in records.select(format_hour(F.unix_millis(F.col("timestamp")), sep="-").alias("h")).distinct().collect()
-    )
-    first_half, second_half = hours[: len(hours) // 2 or 1], hours[len(hours) // 2 or 1 :]
-
-    clean_feed = f"{work}/feed_clean"
-    _land_feed(records, clean_feed, hours)
-    clean = kpi_stream.run_kpi_stream(spark, spec, _feed_stream(spark, clean_feed), f"{work}/clean", seed)
+def replayed_and_clean(
+    spark: SparkSession, spec: kpi_stream.KpiStreamSpec, records: DataFrame, seed: DataFrame, work: str, make_writer=kpi_stream.kpi_batch_writer
+) -> tuple[DataFrame, DataFrame]:
+    """The stores that the replayed and the clean run end with. ``make_writer``
+    builds the sink under test."""
+    hours = f"{work}/hours"
+    hour = format_hour(F.unix_millis(F.col("timestamp")), sep="-")
+    records.withColumn("arrival_hour", hour).hint("rebalance", "arrival_hour").write.partitionBy("arrival_hour").parquet(hours)
+    clean = kpi_stream.run_kpi_stream(spark, spec, _feed_stream(spark, hours), f"{work}/clean", seed)
 
-    replay_work = f"{work}/replayed"
-    store = KpiStore(spark, f"{replay_work}/store", spec.kpi_schema, spec.keys)
+    replay = f"{work}/replayed"
+    store = KpiStore(spark, f"{replay}/store", spec.kpi_schema, spec.keys)
     store.seed(seed)
-    once = kpi_stream.kpi_batch_writer(spec, store, f"{replay_work}/latest", f"{replay_work}/quarantine")
+    once = make_writer(spec, store, f"{replay}/latest", f"{replay}/quarantine")
 
     def twice(batch: DataFrame, batch_id: int) -> None:
         once(batch, batch_id)
         once(batch, batch_id)
 
-    feed = f"{work}/feed_replayed"
-    checkpoint = f"{replay_work}/checkpoint"
-    _land_feed(records, feed, first_half)
-    q = kpi_stream.start_kpi_stream(spark, spec, _feed_stream(spark, feed), replay_work, checkpoint, writer=twice)
-    q.awaitTermination()
-    _remove_last_commit(spark, checkpoint)
-    if second_half:
-        _land_feed(records, feed, second_half)
-    q = kpi_stream.start_kpi_stream(spark, spec, _feed_stream(spark, feed), replay_work, checkpoint, writer=twice)
-    q.awaitTermination()
-
-    measures = [f.name for f in spec.kpi_schema if f.name not in spec.keys and f.name != "format_timestamp"]
-    return differences(clean, store.read(), list(spec.keys), measures)
+    names = [name for name in names_in(spark, hours) if "=" in name]
+    for i, name in enumerate(names):
+        _move(spark, f"{hours}/{name}", f"{work}/feed/{name}")
+        kpi_stream.start_kpi_stream(spark, spec, _feed_stream(spark, f"{work}/feed"), replay, writer=twice).awaitTermination()
+        if i == len(names) // 2:
+            _remove_last_commit(spark, f"{replay}/checkpoint")
+    if names:
+        kpi_stream.start_kpi_stream(spark, spec, _feed_stream(spark, f"{work}/feed"), replay, writer=twice).awaitTermination()
+    return store.read(), clean
+
+
+def measures(spec: kpi_stream.KpiStreamSpec) -> list[str]:
+    return [f.name for f in spec.kpi_schema if f.name not in spec.keys]
+
+
+def replay_check(spark: SparkSession, records: DataFrame, seed: DataFrame, work: str, spec: kpi_stream.KpiStreamSpec = kpi_stream.B2B, **options) -> DataFrame:
+    """Every key on which the two stores differ, with its first differing column."""
+    replayed, clean = replayed_and_clean(spark, spec, records, seed, work, **options)
+    return differences(clean, replayed, list(spec.keys), measures(spec))
+
+
+def replay_summary(spark: SparkSession, records: DataFrame, seed: DataFrame, work: str, spec: kpi_stream.KpiStreamSpec, by: list[str], **options) -> DataFrame:
+    """Per value of the key columns ``by``: keys, requests and bytes in the
+    replayed store, and how many keys differ. The differing keys are written to
+    ``work/differences``."""
+    replayed, clean = replayed_and_clean(spark, spec, records, seed, work, **options)
+    path = f"{work}/differences"
+    found = differences(clean, replayed, list(spec.keys), measures(spec))
+    found.write.parquet(path)
+    found = spark.read.schema(found.schema).parquet(path)
+    held = replayed.select(*by, F.lit(1).alias("key"), "total", "sum_filesize", F.lit(0).alias("differs"))
+    rows = held.unionByName(found.select(*by, F.lit(0).alias("key"), F.lit(0).alias("total"), F.lit(0.0).alias("sum_filesize"), F.lit(1).alias("differs")))
+    total = lambda name: F.sum(name).cast("bigint")
+    return rows.groupBy(*by).agg(total("key").alias("store_keys"), total("total").alias("total"), F.sum("sum_filesize").alias("sum_filesize"), total("differs").alias("differing_keys"))

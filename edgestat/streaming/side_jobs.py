@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from edgestat import schemas
 from edgestat.operators import normalize
 from edgestat.plans.metrics import cpu_samples
-from edgestat.sinks.files import QUARANTINE_SCHEMA
+from edgestat.sinks.files import read_parts
 from edgestat.streaming.kpi_stream import write_batch_quarantine
 
 INDEX_NAME = "cpu_metrics"
@@ -31,24 +31,14 @@ def quarantine_writer(layouts: Callable[[], list[normalize.Layout]], topics, pat
     return write
 
 
-def read_batch_quarantine(spark: SparkSession, path: str) -> DataFrame:
-    try:
-        raw = spark.read.text(path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], QUARANTINE_SCHEMA + ", reason STRING")
-        raise
-    p = F.from_json(F.col("value"), QUARANTINE_SCHEMA)
-    return raw.select(p["topic"].alias("topic"), p["partition"].alias("partition"), p["offset"].alias("offset"), p["value"].alias("value"), "reason")
-
-
 def bulk_lines(samples: DataFrame, index: str = INDEX_NAME) -> DataFrame:
     """Search-index bulk NDJSON: an ``index`` action naming the document id
-    (topic/partition/offset, so re-indexing replaces) and the document."""
+    (topic/partition/offset, so re-indexing replaces) and, on the next line of
+    the same value, the document."""
     doc_id = F.concat_ws("/", "topic", F.col("partition").cast("string"), F.col("offset").cast("string"))
     action = F.to_json(F.struct(F.struct(F.lit(index).alias("_index"), doc_id.alias("_id")).alias("index")))
     doc = F.to_json(F.struct(*samples.columns), {"ignoreNullFields": "false"})
-    return samples.select(F.explode(F.array(action, doc)).alias("value"))
+    return samples.select(F.concat_ws("\n", action, doc).alias("value"))
 
 
 def index_writer(path: str, index: str = INDEX_NAME):
@@ -76,12 +66,7 @@ SAMPLE_DOC = "topic STRING, partition INT, offset BIGINT, " + ", ".join(
 def read_index(spark: SparkSession, path: str) -> DataFrame:
     """The indexed documents, one per id, as an index built from the bulk
     files holds them."""
-    try:
-        raw = spark.read.text(path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], SAMPLE_DOC)
-        raise
+    raw = read_parts(spark, path, "value STRING, batch BIGINT", "text")
     docs = raw.where(~F.col("value").startswith('{"index"')).select(F.from_json("value", SAMPLE_DOC).alias("d"), "batch")
     cols = [c.split(" ")[0] for c in SAMPLE_DOC.split(", ")]
     return docs.select("d.*").dropDuplicates(["topic", "partition", "offset"]).select(*cols)
