@@ -12,25 +12,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from edgestat import schemas
-from edgestat.operators import kpi, ott_layouts
+from edgestat.operators import b2b_layouts, kpi, normalize, ott_layouts
 from edgestat.plans import analytics, logs, metrics
 from edgestat.session import new_work_dir
-from edgestat.sinks.files import read_quarantine
+from edgestat.sinks.files import read_parts, read_quarantine, write_hourly, write_quarantine
 from edgestat.sources.tables import (
+    BUSI_DOMAIN,
+    BUSI_SERVER,
     B2B_KPI_STATE,
     B2B_RECORDS,
     CPU_RECORDS,
     OTT_KPI_STATE,
     OTT_RECORDS,
+    read_log_files,
     read_record_stream,
     read_records,
     read_table,
 )
-from edgestat.streaming import kpi_stream, landing, side_jobs
+from edgestat.streaming import hourly, kpi_stream, landing, side_jobs
 from edgestat.streaming.replay_check import replay_check, replay_summary
 
 GRID_FIRST_MS = 1_709_510_400_000
 GRID_BUCKETS = 48
+FIRST_RUN_MS, RUN_EVERY_MS, RUNS = 1_709_514_000_000, 3_600_000, 9
 
 
 def _stream(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -96,6 +100,35 @@ def ott_kpi_replay_check(spark: SparkSession, root: str) -> DataFrame:
     return replay_summary(spark, read_records(spark, root, OTT_RECORDS), read_table(spark, root, OTT_KPI_STATE), work, kpi_stream.OTT, ["vendor", "viewtype"])
 
 
+def b2b_kpi_hourly_runs(spark: SparkSession, root: str) -> DataFrame:
+    """The web KPI job run per arrival hour against one store, with what each run added."""
+    work = new_work_dir(spark, "b2b_kpi_hourly_runs")
+    return hourly.kpi_runs(spark, kpi_stream.B2B, read_records(spark, root, B2B_RECORDS), read_table(spark, root, B2B_KPI_STATE), work)
+
+
+def b2b_land_and_report(spark: SparkSession, root: str) -> DataFrame:
+    """Nine hourly runs that land new web logs and report from all facts so far."""
+    runs = [FIRST_RUN_MS + i * RUN_EVERY_MS for i in range(RUNS)]
+    dimensions = read_table(spark, root, BUSI_DOMAIN), read_table(spark, root, BUSI_SERVER)
+    return hourly.land_and_report(spark, read_records(spark, root, B2B_RECORDS), *dimensions, runs, new_work_dir(spark, "b2b_land_and_report"))
+
+
+def b2b_archive_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """Web facts landed anew from text archives of log records, which the job
+    writes first; rejected lines are quarantined."""
+    work = new_work_dir(spark, "b2b_archive_backfill")
+    records = read_records(spark, root, B2B_RECORDS, b2b_layouts.TOPICS).where("value is not null")
+    records.select("value", "topic").write.partitionBy("topic").text(f"{work}/archive")
+    parsed = logs.parsed(read_log_files(spark, f"{work}/archive"), b2b_layouts.fact_layouts()).persist()
+    write_quarantine(normalize.rejected(parsed), f"{work}/quarantine")
+    facts = normalize.accepted(parsed, schemas.B2B_FACT, keys=False)
+    write_hourly(facts.withColumn("hour", logs.event_hour("reqstarttime", "reqendtime")), f"{work}/facts")
+    parsed.unpersist()
+    names = [*schemas.names(schemas.B2B_FACT), "hour"]
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schemas.B2B_FACT if f.name != "vendor")
+    return read_parts(spark, f"{work}/facts", f"{columns}, vendor STRING, hour STRING").select(*names)
+
+
 def cpu_samples(spark: SparkSession, root: str) -> DataFrame:
     """CPU-seconds counter samples with flattened labels."""
     return metrics.cpu_samples(read_records(spark, root, CPU_RECORDS))

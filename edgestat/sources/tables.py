@@ -92,13 +92,14 @@ def read_kafka_stream(spark: SparkSession, servers: str, topics: Iterable[str],
     )
 
 
-def read_log_files(spark: SparkSession, path: str, topic: str) -> DataFrame:
-    """Envelope lines from text files (a backfill source), shaped like a
-    record table; the file position stands in for the offset."""
-    return spark.read.text(path).select(
+def read_log_files(spark: SparkSession, path: str) -> DataFrame:
+    """Envelope lines from text files under ``topic=<name>`` folders, shaped like
+    a record table. The line's number stands in for the offset; it holds as long
+    as the files and the session's scan settings stay the same."""
+    return spark.read.schema("value STRING, topic STRING").text(path).select(
         F.lit(None).cast("string").alias("key"),
-        F.col("value"),
-        F.lit(topic).alias("topic"),
+        "value",
+        "topic",
         F.lit(0).alias("partition"),
         F.monotonically_increasing_id().alias("offset"),
         F.current_timestamp().alias("timestamp"),

@@ -12,32 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgestat import schemas
 from edgestat.functions.times import format_hour
-from edgestat.sinks.files import names_in
 from edgestat.sinks.kpi_store import KpiStore
 from edgestat.streaming import kpi_stream
+from edgestat.streaming.feed import Feed, record_files
 
 # Relative tolerance for sums of doubles added in a different order.
 REL_TOL = 1e-9
 
 
-def _move(spark: SparkSession, source: str, target: str) -> None:
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    fs = path(source).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.mkdirs(path(target).getParent())
-    fs.rename(path(source), path(target))
-
-
-def _feed_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return (
-        spark.readStream.schema(schemas.RECORDS)
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.parquet")
-        .parquet(folder)
-    )
-
-
 def _remove_last_commit(spark: SparkSession, checkpoint: str) -> None:
     """Delete the newest commit marker this run's stream wrote, so the
     restart re-delivers that batch."""
@@ -72,10 +55,8 @@ def replayed_and_clean(
 ) -> tuple[DataFrame, DataFrame]:
     """The stores that the replayed and the clean run end with. ``make_writer``
     builds the sink under test."""
-    hours = f"{work}/hours"
-    hour = format_hour(F.unix_millis(F.col("timestamp")), sep="-")
-    records.withColumn("arrival_hour", hour).hint("rebalance", "arrival_hour").write.partitionBy("arrival_hour").parquet(hours)
-    clean = kpi_stream.run_kpi_stream(spark, spec, _feed_stream(spark, hours), f"{work}/clean", seed)
+    feed = Feed(records, format_hour(F.unix_millis(F.col("timestamp")), sep="-"), f"{work}/feed")
+    clean = kpi_stream.run_kpi_stream(spark, spec, record_files(spark, feed.held), f"{work}/clean", seed)
 
     replay = f"{work}/replayed"
     store = KpiStore(spark, f"{replay}/store", spec.kpi_schema, spec.keys)
@@ -86,14 +67,14 @@ def replayed_and_clean(
         once(batch, batch_id)
         once(batch, batch_id)
 
-    names = [name for name in names_in(spark, hours) if "=" in name]
-    for i, name in enumerate(names):
-        _move(spark, f"{hours}/{name}", f"{work}/feed/{name}")
-        kpi_stream.start_kpi_stream(spark, spec, _feed_stream(spark, f"{work}/feed"), replay, writer=twice).awaitTermination()
-        if i == len(names) // 2:
+    hours = feed.parts()
+    for i, hour in enumerate(hours):
+        feed.release(hour)
+        kpi_stream.start_kpi_stream(spark, spec, feed.stream(), replay, writer=twice).awaitTermination()
+        if i == len(hours) // 2:
             _remove_last_commit(spark, f"{replay}/checkpoint")
-    if names:
-        kpi_stream.start_kpi_stream(spark, spec, _feed_stream(spark, f"{work}/feed"), replay, writer=twice).awaitTermination()
+    if hours:
+        kpi_stream.start_kpi_stream(spark, spec, feed.stream(), replay, writer=twice).awaitTermination()
     return store.read(), clean
 
 

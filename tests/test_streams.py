@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from edgestat import schemas
 from edgestat.operators import b2b_layouts, normalize, ott_layouts
+from edgestat.plans import logs, reports
 from edgestat.queries import streams, traffic
 from edgestat.sinks.files import publish_report, read_quarantine
 from edgestat.sinks.kpi_store import KpiStore
 from edgestat.sources.tables import read_record_stream, read_records, read_table
-from edgestat.streaming import kpi_stream, replay_check
+from edgestat.streaming import hourly, kpi_stream, replay_check
 from tests.helpers import envelope, records
 from tests.test_layouts import FH_B2B, FH_HDP, FH_HLS, HW_ACC, ZTE_ACC, ZTE_B2B
 
@@ -156,3 +157,28 @@ def test_history_keeps_every_run(spark, tmp_path):
     for n in (1, 2):
         assert publish_report(spark, spark.range(n), f"{tmp_path}/history", f"{tmp_path}/latest").count() == n
     assert spark.read.parquet(f"{tmp_path}/history").count() == 3 and spark.read.parquet(f"{tmp_path}/latest").count() == 2
+
+
+def test_hourly_runs_end_like_the_stream(spark, small):
+    runs = sorted(streams.b2b_kpi_hourly_runs(spark, small).collect(), key=lambda r: r["arrival_hour"])
+    seed = read_table(spark, small, "b2b_kpi_state").count()
+    store = streams.b2b_kpi_stream(spark, small).agg(F.count("*"), F.sum("total"), F.sum("sum_filesize")).first()
+    assert (runs[-1]["store_keys"], runs[-1]["store_total"]) == (store[0], store[1]) and runs[-1]["store_bytes"] == pytest.approx(store[2])
+    assert [r["store_keys"] - r["new_keys"] for r in runs] == [seed, *(r["store_keys"] for r in runs[:-1])]
+    assert sum(r["records"] for r in runs) == read_records(spark, small, "b2b_log_records").count()
+
+
+def test_backfill_from_text_lands_the_same_facts(spark, small):
+    facts = streams.b2b_archive_backfill(spark, small)
+    landed = streams.b2b_landing_stream(spark, small).drop("topic", "partition", "offset")
+    assert facts.count() > 0 and same(facts, landed)
+
+
+def test_each_run_reports_what_had_arrived(spark, sf01, tmp_path):
+    records = read_records(spark, sf01, "b2b_log_records")
+    domains, servers = read_table(spark, sf01, "busi_domain"), read_table(spark, sf01, "busi_server")
+    runs = [1_709_514_000_000, 1_709_517_600_000, 1_709_524_800_000]
+    history = hourly.land_and_report(spark, records, domains, servers, runs, str(tmp_path))
+    wanted = [reports.b2b_snapshot_report(logs.b2b_facts(records.where(F.unix_millis("timestamp") <= now)), domains, servers, now) for now in runs]
+    assert all(not w.isEmpty() for w in wanted[1:])
+    assert same(rounded(history), rounded(wanted[0].union(wanted[1]).union(wanted[2])))
