@@ -20,17 +20,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgestat.llm.frames import slices, written
-from edgestat.llm.wordhash import spans_hash, utf8, words
+from edgestat.llm.wordhash import mix, spans_hash, utf8, words
 
 SAMPLE_DOCS = 20_000
 WORD_LIST = 2_000
 MIN_WORD_DOCS = 10
-PSEUDO_DOCS = 10.0
+MIN_WEIGHT = 1.0
+PSEUDO_WORDS = 10.0
+STEM_BYTES = (4, 6, 8)
+SHORT_TEXT = 20
 STATISTICS = 12
 
 
 def _distinct_words(column: pa.Array):
-    """Byte statistics' inputs, and each row's distinct words with their counts."""
+    """Byte statistics' inputs, each row's distinct words with their counts, and
+    the terms of these words: the words themselves and their first
+    ``STEM_BYTES`` bytes, which inflected forms share."""
     data, offsets = utf8(column)
     starts, ends, first = words(data, offsets)
     value = spans_hash(data, starts, ends)
@@ -40,7 +45,14 @@ def _distinct_words(column: pa.Array):
     head = np.ones(len(value), bool)
     head[1:] = (value[1:] != value[:-1]) | (row[1:] != row[:-1])
     at = np.flatnonzero(head)
-    return data, offsets, starts, ends, first, value[at], row[at], np.diff(np.r_[at, len(value)])
+    value, row, begin = value[at], row[at], starts[order[at]]
+    size = ends[order[at]] - begin
+    long = [np.flatnonzero(size >= n) for n in STEM_BYTES]
+    stem_starts = np.concatenate([begin[i] for i in long])
+    stem_sizes = np.repeat(STEM_BYTES, [len(i) for i in long])
+    stems = mix(spans_hash(data, stem_starts, stem_starts + stem_sizes))
+    terms = np.r_[value, stems], np.concatenate([row, *(row[i] for i in long)])
+    return data, offsets, starts, ends, first, row, np.diff(np.r_[at, len(order)]), *terms
 
 
 def _kinds() -> np.ndarray:
@@ -59,29 +71,36 @@ _KIND = _kinds()
 
 
 def statistics(column: pa.Array, listed: np.ndarray, weight: np.ndarray) -> np.ndarray:
-    """One row of ``STATISTICS`` numbers per text. ``listed`` are word hashes in
-    ascending order with a ``weight`` each, the words that mark unfit texts."""
-    data, offsets, starts, ends, first, value, row, count = _distinct_words(column)
+    """One row of ``STATISTICS`` numbers per text. ``listed`` are hashes of terms in
+    ascending order with a ``weight`` each, the terms that mark unfit texts.
+    What counts is their weight per distinct word, as any long text holds a few."""
+    data, offsets, starts, ends, first, row, count, term, term_row = _distinct_words(column)
     n = len(column)
     size = np.maximum(np.diff(offsets), 1)
     total = np.maximum(np.diff(first), 1)
     of = np.repeat(np.arange(n), np.diff(offsets))
     shares = np.bincount(of * 6 + _KIND[data], minlength=6 * n).reshape(n, 6) / size[:, None]
     length = np.bincount(np.repeat(np.arange(n), np.diff(first)), ends - starts, n) / total
-    distinct = np.bincount(row, minlength=n) / total
+    different = np.bincount(row, minlength=n)
     repeats = np.bincount(row, (count / total[row]) ** 2, n)
     marks = np.zeros(n)
     if len(listed):
-        spot = np.minimum(np.searchsorted(listed, value), len(listed) - 1)
-        marks = np.bincount(row, np.where(listed[spot] == value, weight[spot], 0), n)
+        spot = np.minimum(np.searchsorted(listed, term), len(listed) - 1)
+        marks = np.bincount(term_row, np.where(listed[spot] == term, weight[spot], 0), n) / (different + SHORT_TEXT)
     lines = np.bincount(of, data == 10, n) / total
-    return np.c_[np.sqrt(shares[:, 1:]), np.log(total), np.log(length + 1), distinct, np.sqrt(repeats), np.minimum(marks, 20), np.sqrt(lines), np.diff(first) == 0]
+    return np.c_[np.sqrt(shares[:, 1:]), np.log(total), np.log(length + 1), different / total, np.sqrt(repeats), np.sqrt(marks), np.sqrt(lines), np.diff(first) == 0]
 
 
-def _word_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _term_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's terms, with the number of its distinct words that have them."""
     for batch in slices(batches, "text"):
-        *_, value, row, _ = _distinct_words(batch.column("text"))
-        yield pa.RecordBatch.from_arrays([pa.array(value.view(np.int64)), batch.column("good").take(pa.array(row))], ["word", "good"])
+        *_, term, row = _distinct_words(batch.column("text"))
+        order = np.lexsort((term, row))
+        term, row = term[order], row[order]
+        at = np.flatnonzero(np.r_[True, (term[1:] != term[:-1]) | (row[1:] != row[:-1])][: len(term)])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(term[at].view(np.int64)), batch.column("good").take(pa.array(row[at])), pa.array(np.diff(np.r_[at, len(term)]))], ["term", "good", "words"]
+        )
 
 
 def _statistic_rows(listed: np.ndarray, weight: np.ndarray):
@@ -108,7 +127,7 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0, steps: int =
 
 
 class QualityModel:
-    """The fitted text model: marked words, scaling and logistic weights."""
+    """The fitted text model: marked terms, scaling and logistic weights."""
 
     def __init__(self, listed: np.ndarray, weight: np.ndarray, mean: np.ndarray, scale: np.ndarray, coefficients: np.ndarray):
         self.listed, self.weight, self.mean, self.scale, self.coefficients = listed, weight, mean, scale, coefficients
@@ -131,11 +150,14 @@ def fit(docs: DataFrame, labels: DataFrame, good: Column, id_col: str = "doc_id"
     n_good, n_bad = sizes.get(True, 0), sizes.get(False, 0)
     if not n_good or not n_bad:
         return QualityModel(np.zeros(0, np.uint64), np.zeros(0), np.zeros(STATISTICS), np.ones(STATISTICS), np.zeros(STATISTICS + 1))
-    counts = texts.mapInArrow(_word_rows, "word long, good boolean").groupBy("word").agg(F.count_if("good").alias("g"), F.count_if(~F.col("good")).alias("b"))
-    share = n_bad / (n_good + n_bad)
-    odds = F.log((F.col("b") + PSEUDO_DOCS * share) / (F.col("g") + PSEUDO_DOCS * (1 - share))) - float(np.log(share / (1 - share)))
-    marked = counts.where(F.col("b") + F.col("g") >= MIN_WORD_DOCS).select("word", odds.alias("weight")).where("weight > 1.5").orderBy(F.desc("weight"), "word").limit(WORD_LIST).collect()
-    listed = np.array([r["word"] for r in marked], np.int64).view(np.uint64)
+    found = texts.mapInArrow(_term_rows, "term long, good boolean, words long")
+    words_in = lambda good: F.sum(F.when(F.col("good") == good, F.col("words")).otherwise(0))
+    terms = written(found.groupBy("term").agg(words_in(True).alias("g"), words_in(False).alias("b"), F.count("*").alias("docs")), "terms")
+    g, b = terms.agg(F.sum("g"), F.sum("b")).first()
+    share = ((b or 0) + 1) / ((g or 0) + (b or 0) + 2)
+    odds = F.log((F.col("b") + PSEUDO_WORDS * share) / (F.col("g") + PSEUDO_WORDS * (1 - share))) - float(np.log(share / (1 - share)))
+    marked = terms.where(F.col("docs") >= MIN_WORD_DOCS).select("term", odds.alias("weight")).where(F.col("weight") > MIN_WEIGHT).orderBy(F.desc("weight"), "term").limit(WORD_LIST).collect()
+    listed = np.array([r["term"] for r in marked], np.int64).view(np.uint64)
     order = np.argsort(listed)
     listed, weight = listed[order], np.array([r["weight"] for r in marked])[order]
     rows = texts.mapInArrow(_statistic_rows(listed, weight), "good boolean, x array<double>").toArrow()

@@ -161,6 +161,21 @@ def test_quality_on_held_out_documents(spark):
     assert all(0 <= r.quality <= 1 for r in out.values())
 
 
+def test_quality_knows_marked_words_by_their_stem(spark):
+    # "Kruzzak" is a made-up insult whose ending is new each time; good texts hold it once in 400 words.
+    def text(i):
+        words = prose(i, 400).split()
+        for at in range(7, 400, 50 if i % 4 == 0 else 400):
+            words[at] = "kruzzak" + prose(1000 * i + at, 1).rstrip(".")
+        return " ".join(words)
+
+    docs = table(spark, [(i, text(i), "one", "en") for i in range(400)])
+    labels = spark.createDataFrame([(i, int(i % 4 > 0)) for i in range(200)], "doc_id long, quality int")
+    model = quality_classifier.fit(docs, labels, F.col("quality") == 1)
+    out = {r.doc_id: r.kept for r in quality_classifier.quality(docs, model, F.col("source"), F.col("lang")).collect()}
+    assert sum(out[i] == (i % 4 > 0) for i in range(200, 400)) >= 195
+
+
 def test_sites_move_undecided_documents(spark):
     model = quality_classifier.QualityModel(np.zeros(0, np.uint64), np.zeros(0), np.zeros(12), np.ones(12), np.r_[np.zeros(5), 4.0, np.zeros(6), -12.0])
     rows = [(i, "w " * (60 if i % 2 else 7), "good" if i % 2 else "bad") for i in range(400)] + [(900, "w " * 20, "good"), (901, "w " * 20, "bad"), (902, "w " * 20, "new")]
