@@ -3,9 +3,14 @@
 Three rules find assigned credentials, access keys and long hexadecimal
 strings. What they find labels the corpus' long tokens: rule matches are
 samples of random strings, tokens of letters alone are samples of ordinary
-identifiers. Two character-bigram models are counted from the samples, and
-every other long token whose log-likelihood ratio favours the random model is
-reported as well (kind ``random``).
+identifiers. Character-bigram models are counted from the samples, one of
+identifiers and one of random strings for each alphabet that keys are written
+in, and every other long token whose log-likelihood ratio favours a random
+model is reported as well (kind ``random``).
+
+Each model starts from a prior, so that kinds of strings without samples are
+judged too: random strings use their alphabet evenly, identifiers keep to
+letters of one case, digits or signs for long.
 """
 
 from __future__ import annotations
@@ -19,8 +24,14 @@ ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?
 KINDS = ("assign", "access", "hex", "random")
 MIN_ASSIGNED = 12
 PATTERNS = {"assign": ASSIGN, "access": r"AKIA[A-Z0-9]{14,}", "hex": r"[0-9a-f]{16,}", "random": r"[A-Za-z0-9+/_=-]{20,}"}
-CHARACTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_.=-"
+# Hexadecimal digits, base 32, capitals or small letters with digits, and both base 64 forms; padding tells nothing.
+ALPHABETS = {"0-9a-f": 16, "0-9A-F": 16, "A-Z2-7": 32, "A-Z0-9": 36, "a-z0-9": 36, "A-Za-z0-9+/_-": 66}
+CHARACTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"
+CLASSES = {"[A-Z]": 26, "[a-z]": 26, "[0-9]": 10, "[+/_-]": 4}
+CLASS_CHANGE = 0.01
+LETTERS = "^[A-Za-z_-]+$"
 BACKOFF = 20.0
+EVEN_BACKOFF = 10.0
 MIN_RATIO = 1.0
 
 
@@ -58,24 +69,30 @@ def _bigrams(tokens: DataFrame, token: str) -> DataFrame:
 
 
 def bigram_model(samples: DataFrame) -> DataFrame:
-    """``samples(token, random)`` to ``(pair, ratio)`` for every pair of token
-    characters: the log of how much more likely the random strings' model
-    continues the first with the second than the identifiers' model does.
-
-    Both models lean on the second character's own frequency by ``BACKOFF``
-    observations, so pairs that no sample has are judged by their characters.
+    """``samples(token, random)`` to ``(pair, ratios)`` for every pair of token
+    characters: per alphabet, the log of how much more likely its random strings
+    continue the first with the second than identifiers do, and minus infinity
+    for pairs outside the alphabet.
+
+    A random sample counts for the first alphabet that holds it. Identifiers lean
+    on their prior by ``BACKOFF`` observations of each character, random strings
+    by ``EVEN_BACKOFF`` of each pair, as a few samples leave most pairs unseen.
     """
-    counts = _bigrams(samples, "token").groupBy("pair").agg(F.count_if("random").alias("random"), F.count_if(~F.col("random")).alias("word"))
+    alphabet = F.coalesce(*(F.when(F.col("token").rlike(f"^[{a}]+=*$"), i) for i, a in enumerate(ALPHABETS)))
+    pairs = _bigrams(samples.withColumn("alphabet", F.when(F.col("random"), alphabet)), "token")
+    counts = pairs.groupBy("pair").agg(F.count_if(~F.col("random")).alias("word"), *(F.count_if(F.col("alphabet") == i).alias(f"random_{i}") for i in range(len(ALPHABETS))))
     characters = F.explode(F.array(*map(F.lit, CHARACTERS)))
     grid = samples.sparkSession.range(1).select(characters.alias("a")).select("a", characters.alias("b"))
     grid = grid.withColumn("pair", F.concat("a", "b")).join(F.broadcast(counts), "pair", "left").fillna(0)
 
-    def log_share(n: str) -> Column:
-        total = lambda *by: F.sum(n).over(Window.partitionBy(*by))
-        own = (total("b") + 1) / (total() + len(CHARACTERS))
-        return F.log((F.col(n) + BACKOFF * own) / (total("a") + BACKOFF))
+    def log_share(n: str, prior: Column, weight: float) -> Column:
+        return F.log((F.col(n) + weight * prior) / (F.sum(n).over(Window.partitionBy("a")) + weight))
 
-    return grid.select("pair", (log_share("random") - log_share("word")).alias("ratio"))
+    kept = 1 - CLASS_CHANGE * (len(CLASSES) - 1)
+    ordinary = F.coalesce(*(F.when(F.col("b").rlike(c), F.when(F.col("a").rlike(c), kept).otherwise(CLASS_CHANGE) / size) for c, size in CLASSES.items()))
+    word = log_share("word", ordinary, BACKOFF)
+    ratios = (F.when(F.col("pair").rlike(f"^[{a}]{{2}}$"), log_share(f"random_{i}", F.lit(1 / size), EVEN_BACKOFF * size) - word).otherwise(float("-inf")) for i, (a, size) in enumerate(ALPHABETS.items()))
+    return grid.select("pair", F.array(*ratios).alias("ratios"))
 
 
 def secret_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -87,7 +104,7 @@ def secret_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     name, a colon or equals sign and a value of 12 characters or more),
     ``access`` (AKIA keys), ``hex`` (16 or more lower-case digits). ``random``
     spans are tokens of 20 characters or more outside all of those whose mean
-    log-likelihood ratio per character is above ``MIN_RATIO``.
+    log-likelihood ratio per character is above ``MIN_RATIO`` for some alphabet.
 
     Null and empty texts have no spans; repeated rows are scanned one by one.
     """
@@ -98,12 +115,13 @@ def secret_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     tokens = spans.join(spans.where("kind = 3").select("row").distinct(), "row", "left_semi")
     tokens = tokens.withColumn("_end", F.max(F.when(rule, F.col("end"))).over(ahead)).withColumn("_start", F.min(F.when(rule, F.col("start"))).over(behind))
     free = tokens.where("kind = 3 and coalesce(_end <= start, true) and coalesce(_start >= end, true)").select("row", "start", "match")
-    samples = spans.where(rule).select(F.col("value").alias("token"), F.lit(True).alias("random")).union(
-        free.where(F.col("match").rlike("^[A-Za-z_-]+$")).select("match", F.lit(False))
+    samples = spans.where(rule & ~F.col("value").rlike(LETTERS)).select(F.col("value").alias("token"), F.lit(True).alias("random")).union(
+        free.where(F.col("match").rlike(LETTERS)).select("match", F.lit(False))
     )
     model = bigram_model(samples)
     scored = _bigrams(free.select(F.col("match").alias("token")).distinct(), "token").join(F.broadcast(model), "pair")
-    random = scored.groupBy("token").agg(F.avg("ratio").alias("mean")).where(F.col("mean") > MIN_RATIO)
+    best = F.greatest(*(F.avg(F.col("ratios")[i]) for i in range(len(ALPHABETS))))
+    random = scored.groupBy("token").agg(best.alias("mean")).where(F.col("mean") > MIN_RATIO)
     added = free.join(random, free["match"] == random["token"]).select("row", "start", F.lit(True).alias("added"))
 
     span = F.struct("start", F.col("kind").alias("kind_no"), "end", F.element_at(F.array(*map(F.lit, KINDS)), F.col("kind") + 1).alias("kind"))

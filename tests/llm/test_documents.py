@@ -121,6 +121,20 @@ def test_models_add_random_strings_and_leave_identifiers(spark):
     assert masked[100] == "see [SECRET] there" and masked[3] == f"{names[3]} and [SECRET]"
 
 
+def test_keys_unlike_the_rules_matches_are_found(spark):
+    # All keys are made up. The rules match hexadecimal strings only; the other keys have no keyword.
+    rng = np.random.default_rng(2)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    draw = lambda alphabet, n: "".join(rng.choice(list(alphabet), n))
+    keys = [make() for make in (lambda: draw(letters + "+/", 40), lambda: "ghp_" + draw(letters, 36), lambda: draw(letters, 24), lambda: draw(letters, 42) + "==") for _ in range(25)]
+    ordinary = ["usr/local/share/documents/readme", "SOME_LONG_CONSTANT_NAME", "getElementByIdentifierName", "/2021/03/14/what-we-learned-this-year", "=" * 30, "-" * 30, "+---------+---------+", "2021-03-14-12-33-55-001"]
+    hexadecimal = [(1000 + i, f"commit {draw('0123456789abcdef', 40)}") for i in range(200)]
+    for samples in ([], hexadecimal):
+        rows = [*((i, f"see {key} there") for i, key in enumerate(keys)), *((500 + i, f"see {word} there") for i, word in enumerate(ordinary)), *samples]
+        found = {r.doc_id for r in secret_scan.secret_spans(table(spark, rows)).collect() if any(s.kind == "random" for s in r.found)}
+        assert len(found & set(range(100))) >= 95 and found <= set(range(100))
+
+
 def test_repeated_passages_stay_once(spark):
     passage = prose(77, 54)
     rows = [(1, f"{prose(1, 40)}. {passage} {prose(2, 40)}"), (2, f"{prose(3, 35)} {passage}\n{prose(4, 30)}"), (3, prose(6, 90)), *((i, f"Start {i}. {passage}") for i in range(10, 40)), *[(n and n + 100, t) for n, t in odd_rows()]]
