@@ -3,8 +3,10 @@
 From every sentence, the shortest run of at least two sentences and
 ``min_words`` words is hashed, and likewise the shortest run that ends with
 it. Two texts that share a passage of that size thus share runs that cover it
-all. Sentences also end after one in ``CUT_ODDS`` distinct words, chosen by hash:
-this cuts text without punctuation, at the same places in every copy.
+all. Sentences also end after the word with the smallest hash of any ``WINDOW``
+words in a row without another end (winnowing). This cuts text without
+punctuation, at the same places in every copy but for its outermost words, so
+any shared passage of ``min_words + 4 * WINDOW - 3`` words holds a shared run.
 
 Runs are matched across the corpus; sentences that lie in any but the
 first occurrence of a repeated run are removed.
@@ -23,15 +25,27 @@ from edgestat.llm.frames import slices, written
 from edgestat.llm.wordhash import runs_hash, spans_hash, utf8, words
 
 MIN_SENTENCES = 2
-CUT_ODDS = 24
+WINDOW = 8
 _STOPS = np.isin(np.arange(256), list(b".!?"))
 
 
+def _smallest(value: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Whether each word has the smallest value of some ``WINDOW`` words in a row of
+    its text; ``first`` holds each text's first word and the end."""
+    if len(value) < WINDOW:
+        return np.zeros(len(value), bool)
+    row = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    least = np.lib.stride_tricks.sliding_window_view(value, WINDOW).min(1)
+    least[row[: len(least)] != row[WINDOW - 1 :]] = 0
+    edge = np.zeros(WINDOW - 1, np.uint64)
+    return np.lib.stride_tricks.sliding_window_view(np.r_[edge, least, edge], WINDOW).max(1) == value
+
+
 def _sentences(column: pa.Array):
     """The bytes and row offsets, word starts and hashes, the first word of every
     sentence (plus the end), and each row's first sentence. A sentence ends at a
-    word that ends with a full stop, exclamation or question mark or is one of the
-    cutting words, where a repeated word gives way to another, at a line's end
+    word that ends with a full stop, exclamation or question mark or has the
+    smallest hash around, where a repeated word gives way to another, at a line's end
     and at the text's end."""
     data, offsets = utf8(column)
     starts, ends, first = words(data, offsets)
@@ -43,7 +57,9 @@ def _sentences(column: pa.Array):
         changes[1:] &= word[:-2] == word[1:-1]
         heads = first[:-1]
         changes[heads[heads < len(changes)]] = False
-        breaks[1:-1] = changes | _STOPS[data[ends[:-1] - 1]] | (lines[starts[1:]] > lines[ends[:-1]]) | (word[:-1] % np.uint64(CUT_ODDS) == 0)
+        stops = _STOPS[data[ends - 1]]
+        cuts = stops | _smallest(np.where(stops, np.uint64(0), word), first)
+        breaks[1:-1] = changes | cuts[:-1] | (lines[starts[1:]] > lines[ends[:-1]])
     breaks[first] = True
     breaks[-1] = True
     heads = np.flatnonzero(breaks)
@@ -111,7 +127,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     A passage is a run of at least two sentences with ``min_words`` words or
     more; letter case (A-Z) and white space don't count. Its first occurrence,
     by id and then by place, stays; from all others every sentence goes, also
-    from a second occurrence in the same text.
+    from a second occurrence in the same text. Where that overlaps the first, only
+    what lies behind the first goes.
 
     Null texts stay null, and texts without a repeated passage stay as they
     are, byte for byte. Null ids order last. Rows with equal ids and equal
@@ -126,6 +143,10 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     occurrence = F.struct("id", "text_hash", "place")
     first = found.groupBy("run").agg(F.min(occurrence).alias("first"))
     later = found.join(written(first, "first_runs"), "run").where(occurrence != F.col("first"))
+    own = (F.col("id") == F.col("first.id")) & (F.col("text_hash") == F.col("first.text_hash"))
+    end = F.col("place").bitwiseAND(0xFFFFFFFF)
+    begin = F.least(end, F.greatest(F.shiftright("place", 32), F.when(own, F.col("first.place").bitwiseAND(0xFFFFFFFF))))
+    later = later.withColumn("place", F.shiftleft(begin, 32).bitwiseOR(end))
     places = later.groupBy("id", "text_hash").agg(F.collect_set("place").alias("places"))
 
     cut = texts.join(places, ["id", "text_hash"]).dropDuplicates(["id", "text_hash"]).mapInArrow(_cut, "id long, text_hash long, text string, removed long")

@@ -147,6 +147,14 @@ def test_repeated_passages_stay_once(spark):
     assert out[101].text is None and out[104].text == " \t\n " and len(out[105].text) == len(texts[105]) and len(out[106].text) < 100
 
 
+def test_short_passages_without_punctuation_are_found_at_any_offset(spark):
+    plain = lambda seed, words: prose(seed, words, words + 1)
+    rows = [(1000 * copy + i, f"{plain(5000 * copy + i, 30 + i % 17)} {plain(i, 51)} {plain(9000 * copy + i, 30)}") for i in range(1, 301) for copy in (1, 2)]
+    out = {r.doc_id: r for r in sentence_dedup.remove_repeated_passages(table(spark, [*rows, (1, "again " * 100)])).collect()}
+    assert all(out[1000 + i].removed_sentences == 0 and len(out[2000 + i].text.split()) <= len(dict(rows)[2000 + i].split()) - 20 for i in range(1, 301))
+    assert 20 <= len(out[1].text.split()) < 45
+
+
 def test_shards_split_only_where_needed(spark):
     rows = [(i, "x" * (i % 50)) for i in range(2000)] + [(5000, "y" * 30)] * 300 + [(5001, "z" * 9000)] + odd_rows()[:5]
     out = sharding.assign_shards(table(spark, rows, CLASHING), limit=2000).collect()
