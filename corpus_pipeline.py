@@ -29,10 +29,14 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
-    groups = minhash_dedup.near_duplicates(docs)
-    dropped = groups.where("not kept").select(F.col("doc_id").alias("_id"))
-    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["_id"]), "left_anti")
+    """Keep exactly one row of each group of near-duplicates, repeated rows and rows
+    without an id included. Documents without words are in no group and stay."""
+    groups = minhash_dedup.near_duplicates(docs).where("n_shingles > 0")
+    first = F.col("kept") & (F.col("text_hash") == F.col("component_hash"))
+    dropped = groups.where(~first).select("doc_id", "text_hash")
+    repeated = groups.where(first).groupBy("doc_id", "text_hash").count().where("count > 1").select("doc_id", "text_hash")
+    once = _matching(docs, repeated, "left_semi").dropDuplicates(["doc_id", "text"])
+    return _matching(docs, dropped.union(repeated), "left_anti").union(once)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

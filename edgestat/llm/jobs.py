@@ -20,7 +20,7 @@ def read(spark: SparkSession, root: str, table: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents whose four-word shingle sets are at least 80 % alike,
     with the document of each group to keep."""
-    return minhash_dedup.near_duplicates(read(spark, root, "documents"), shingle_words=4)
+    return minhash_dedup.near_duplicates(read(spark, root, "documents"), shingle_words=4).drop("text_hash", "component_hash")
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:

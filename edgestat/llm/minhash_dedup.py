@@ -135,12 +135,15 @@ def _similar_sets(width: int, percent: int):
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """One row per input row: the id, ``n_shingles``, ``component_id`` and ``kept``.
+    """One row per input row: the id, ``n_shingles``, ``component_id``, ``kept``,
+    ``text_hash`` (xxhash64 of the text, null as empty) and ``component_hash``.
 
     Two documents are linked when 100 * intersection >= ``percent`` * union of
     their sets of ``shingle_words``-word shingles (A-Z lower-cased, words split
     at ASCII white space; a shorter text is one shingle). ``component_id`` is
     the smallest id reachable over links, ``kept`` is true for that id.
+    ``component_hash`` is the smallest hash of a text with that id there: with
+    the id it names one text of the component, also where ids are null or shared.
     ``percent`` should be 80 or more, as the signature distance is set for it.
 
     Null and blank texts have no shingles and link with nothing. Repeated rows
@@ -155,7 +158,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     nodes = (
         sketches.where("n_shingles > 0")
         .groupBy("node")
-        .agg(F.min(F.struct("id", "text_hash", "n_shingles", "signature")).alias("first"), F.min("id").alias("least"))
+        .agg(F.min(F.struct("id", "text_hash", "n_shingles", "signature")).alias("first"), F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "text_hash")).alias("least"))
         .select("node", "least", "first.*")
     )
     nodes = written(nodes, "nodes")
@@ -174,7 +177,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     smallest = groups.groupBy("group").agg(F.min("least").alias("smallest"))
     smallest = written(groups.join(smallest, "group").select("node", "smallest"), "smallest")
     alone = F.col("n_shingles") == 0
-    component = F.when(alone, F.col("id")).otherwise(F.col("smallest"))
+    component = F.when(alone, F.col("id")).otherwise(F.col("smallest.id"))
+    component_hash = F.when(alone, F.col("text_hash")).otherwise(F.col("smallest.text_hash"))
     return sketches.join(smallest, "node", "left").select(
-        F.col("id").alias(id_col), "n_shingles", component.alias("component_id"), F.col("id").eqNullSafe(component).alias("kept")
+        F.col("id").alias(id_col), "n_shingles", component.alias("component_id"), F.col("id").eqNullSafe(component).alias("kept"), "text_hash", component_hash.alias("component_hash")
     )
