@@ -2,10 +2,10 @@
 
 Only piece lengths matter to a packing, and there are at most ``capacity`` of
 them, so the search runs on a histogram. It takes the largest length left,
-enumerates fillings of the remaining room by branch and bound (larger lengths
-first, so no filling is dominated by one with a longer piece; branches that
-cannot waste less than the incumbent are cut; the best-fit filling is the first
-incumbent) and applies the best filling as often as the counts allow. Pieces
+fills the remaining room as far as any choice of pieces can (larger lengths
+first; branches from which the shorter lengths' subset sums cannot reach the
+best total are cut) and applies that filling as often as the counts allow. Each
+filling is exact; bins are completed greedily, one after the other. Pieces
 are then numbered within their length and take their places in parallel.
 """
 
@@ -23,30 +23,33 @@ from pyspark.sql import functions as F
 from edgestat.llm.frames import slices, written
 from edgestat.llm.tokens import byte_bpe
 
-SEARCH_STEPS = 20_000
 NUMBERING_BUCKETS = 1_024
 
 
 def _best_filling(room: int, counts: np.ndarray, lengths: list[int]) -> list[int]:
     """Lengths (descending, at most ``counts`` of each) that leave the least of
-    ``room``; the first found among equals. The search ends after
-    ``SEARCH_STEPS`` branches with the best filling so far."""
-    best: list[int] = []
-    waste = room
-    steps = 0
-    stack = [(room, 0, ())]
+    ``room``; of equals, the one with the longest pieces first."""
     lengths = [n for n in lengths if n <= room]
-    while stack and waste and steps < SEARCH_STEPS:
-        left, at, taken = stack.pop()
-        steps += 1
-        if left < waste:
-            best, waste = list(taken), left
-        while at < len(lengths) and (lengths[at] > left or taken.count(lengths[at]) >= counts[lengths[at]]):
-            at += 1
-        if at < len(lengths):
-            stack.append((left, at + 1, taken))
-            stack.append((left - lengths[at], at, (*taken, lengths[at])))
-    return best
+    # Bit k of sums[i] tells whether the i shortest lengths can add up to k.
+    sums = [1]
+    for n in reversed(lengths):
+        reached, copies, step = sums[-1], min(int(counts[n]), room // n), 1
+        while copies:
+            step = min(step, copies)
+            reached |= reached << step * n
+            copies -= step
+            step *= 2
+        sums.append(reached & ((1 << room + 1) - 1))
+    left = sums.pop().bit_length() - 1
+    filling = []
+    for n in lengths:
+        shorter = sums.pop()
+        copies = min(int(counts[n]), left // n)
+        while not shorter >> left - copies * n & 1:
+            copies -= 1
+        filling += [n] * copies
+        left -= copies * n
+    return filling
 
 
 def complete_bins(histogram: dict[int, int], capacity: int) -> list[tuple[int, list[int]]]:
