@@ -13,6 +13,7 @@ in the sample.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from edgestat.llm.frames import whole_groups, written
-from edgestat.llm.vectors import common_size, matrix, usable
+from edgestat.llm.vectors import matrix, sizes, usable
 
 SAMPLE_ROWS = 8_000
 SAMPLE_QUERIES = 200
@@ -97,34 +98,37 @@ def _search(codes: Codes, size: int, k: int):
     return run
 
 
+def _found(rows: DataFrame, size: int, k: int, sample_rows: int) -> DataFrame:
+    """The neighbours (``query_row``, ``row``, ``score``) among vectors of one length."""
+    sample = matrix(rows.orderBy(F.xxhash64("id"), "row").limit(sample_rows).select("vector").toArrow().column("vector"), size)
+    codes = Codes(sample, k)
+
+    count = rows.agg(F.count("*"), F.count_if("asks")).first()
+    index_blocks, query_blocks = -(-count[0] // INDEX_BLOCK) or 1, -(-count[1] // QUERY_BLOCK) or 1
+    block = lambda n: F.pmod(F.xxhash64("row"), F.lit(n))
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)).cast("array<long>"))
+    base = rows.select("row", "id", "vector", F.lit(False).alias("asks"), block(index_blocks).alias("index_block"), every(query_blocks).alias("query_block"))
+    asked = rows.where("asks").select("row", "id", "vector", "asks", every(index_blocks).alias("index_block"), block(query_blocks).alias("query_block"))
+    blocks = base.union(asked).repartition("index_block", "query_block").sortWithinPartitions("index_block", "query_block")
+    return blocks.mapInArrow(_search(codes, size, k), "query_row long, row long, score double")
+
+
 def nearest(vectors: DataFrame, queries: Column, k: int = 10, id_col: str = "vec_id", vector_col: str = "embedding", sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """For each row where the expression ``queries`` is true, its up to ``k``
     nearest other rows found: ``query_id``, ``rank`` (from 1), ``vec_id`` and
     ``score``, the Euclidean distance in double precision. Ties go to the smaller id.
 
     Rows with a null id, and vectors that are null, empty, zero or hold null or
-    non-finite components, or whose length isn't the table's most common one, take
-    no part. Repeated rows are neighbours of each other at distance 0. A query
+    non-finite components, take no part. Vectors are neighbours only of vectors of
+    their own length. Repeated rows are neighbours of each other at distance 0. A query
     with fewer than ``k`` others gets them all. The rotations are learned on
-    ``sample_rows`` rows at most, taken in a hashed order of ids.
+    ``sample_rows`` rows of each length at most, taken in a hashed order of ids.
     """
     rows = vectors.where(F.col(id_col).isNotNull() & usable(F.col(vector_col))).select(
         F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"), F.coalesce(queries, F.lit(False)).alias("asks")
     )
     rows = written(rows, "vectors")
-    size = common_size(rows, "vector")
-    rows = rows.where(F.size("vector") == size)
-    sample = matrix(rows.orderBy(F.xxhash64("id"), "row").limit(sample_rows).select("vector").toArrow().column("vector"), max(size, 1))
-    codes = Codes(sample, k)
-
-    count = rows.agg(F.count("*"), F.count_if("asks")).first()
-    index_blocks, query_blocks = -(-count[0] // INDEX_BLOCK) or 1, -(-count[1] // QUERY_BLOCK) or 1
-    block = lambda n: F.pmod(F.xxhash64("row"), F.lit(n))
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)).cast("array<long>"))
-    base = rows.select("row", "id", "vector", F.lit(False).alias("asks"), block(index_blocks).alias("index_block"), every(query_blocks).alias("query_block"))
-    asked = rows.where("asks").select("row", "id", "vector", "asks", every(index_blocks).alias("index_block"), block(query_blocks).alias("query_block"))
-    blocks = base.union(asked).repartition("index_block", "query_block").sortWithinPartitions("index_block", "query_block")
-    found = blocks.mapInArrow(_search(codes, size, k), "query_row long, row long, score double")
+    found = reduce(DataFrame.union, (_found(rows.where(F.size("vector") == size), size, k, sample_rows) for size in sizes(rows, "vector") or [1]))
 
     ids = rows.select("row", "id")
     named = found.join(ids, "row").join(ids.select(F.col("row").alias("query_row"), F.col("id").alias("query_id")), "query_row")

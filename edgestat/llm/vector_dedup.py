@@ -11,31 +11,37 @@ without listing pairs.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgestat.llm.frames import by_tile, tiled, whole_groups, written
 from edgestat.llm.graph import components, local_components
-from edgestat.llm.vectors import common_size, matrix, usable
+from edgestat.llm.vectors import matrix, usable
 from edgestat.llm.wordhash import mix
 
 TABLES, PROJECTIONS, STEP = 24, 8, 2.0
 TILE_ROWS = 2_000
 
 
-def _cells(size: int):
-    """Each vector's cell in every table, as 64-bit keys that hold label and table."""
+@lru_cache(maxsize=64)
+def _projections(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The directions for vectors of a length, and the shifts along them."""
     rng = np.random.default_rng(7)
-    directions = rng.standard_normal((size, TABLES * PROJECTIONS))
-    shifts = rng.uniform(0, STEP, TABLES * PROJECTIONS)
+    return rng.standard_normal((size, TABLES * PROJECTIONS)), rng.uniform(0, STEP, TABLES * PROJECTIONS)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+
+def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each vector's cell in every table, as 64-bit keys that hold label, length and table."""
+    for whole in batches:
+        length = pc.list_value_length(whole.column("vector")).to_numpy(zero_copy_only=False)
+        for size in np.unique(length).tolist():
+            batch = whole.filter(pa.array(length == size))
+            directions, shifts = _projections(size)
             x = matrix(batch.column("vector"), size)
             x /= np.linalg.norm(x, axis=1, keepdims=True)
             steps = np.floor((x @ directions + shifts) / STEP).astype(np.int64).view(np.uint64).reshape(-1, TABLES, PROJECTIONS)
@@ -44,16 +50,14 @@ def _cells(size: int):
                 key = mix(key * np.uint64(3) + steps[:, :, i])
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(list(key.view(np.int64)))], ["row", "cells"])
 
-    return run
 
-
-def _links(size: int, threshold: float):
+def _links(threshold: float):
     """Per tile: a spanning forest (row, root) and each row's number of links."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, starts in whole_groups(batches, ["cell", "tile_a", "tile_b"]):
-            x = matrix(table.column("vector"), size)
-            x /= np.linalg.norm(x, axis=1, keepdims=True)
+        for table, starts in whole_groups(batches, ["cell", "tile_a", "tile_b", "size"]):
+            values = matrix(table.column("vector"), 1).ravel()
+            at = np.r_[0, np.cumsum(table.column("size").to_numpy(), dtype=np.int64)]
             cells = table.column("cells").combine_chunks().flatten().to_numpy().reshape(-1, TABLES)
             number = table.column("table").to_numpy()
             cross = table.column("tile_a").to_numpy() != table.column("tile_b").to_numpy()
@@ -62,7 +66,9 @@ def _links(size: int, threshold: float):
             for lo, hi in zip(starts[:-1], starts[1:]):
                 if hi - lo < 2:
                     continue
-                near = np.triu(x[lo:hi] @ x[lo:hi].T >= threshold, 1)
+                x = values[at[lo] : at[hi]].reshape(hi - lo, -1)
+                x = x / np.linalg.norm(x, axis=1, keepdims=True)
+                near = np.triu(x @ x.T >= threshold, 1)
                 if cross[lo]:
                     near &= block[lo:hi, None] != block[lo:hi]
                 i, j = np.nonzero(near)
@@ -83,13 +89,12 @@ def _links(size: int, threshold: float):
 
 
 def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label", threshold: float = 0.93) -> DataFrame:
-    """One row per input row: id, ``n_links`` (other vectors of the same label
+    """One row per input row: id, ``n_links`` (other vectors of the same label and length
     with cosine >= ``threshold``), ``component_id`` (the smallest id reachable
     over links) and ``kept`` (the id is that one).
 
     Rows with a null label, and vectors that are null, empty, zero or hold null or
-    non-finite components, or whose length isn't the table's most common one, link
-    with nothing. Repeated rows are vectors of their own. Null ids order last.
+    non-finite components, link with nothing. Repeated rows are vectors of their own. Null ids order last.
     Other columns are ignored. ``threshold`` below 0.93 would lose links.
     """
     if threshold < 0.93:
@@ -99,12 +104,12 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
     )
     rows = written(rows, "vectors")
     valid = rows.where(F.col("label").isNotNull() & usable(F.col("vector")))
-    size = common_size(valid, "vector")
-    valid = valid.where(F.size("vector") == size).select("row", "vector", F.xxhash64("label").alias("label_hash"))
-    cells = written(valid.mapInArrow(_cells(size), "row long, cells array<long>"), "cells")
+    size = F.size("vector")
+    valid = valid.select("row", "vector", size.alias("size"), F.xxhash64("label", size).alias("label_hash"))
+    cells = written(valid.mapInArrow(_cells, "row long, cells array<long>"), "cells")
     placed = cells.select("row", F.posexplode("cells").alias("table", "cell"))
-    pairs = by_tile(tiled(placed, "cell", "row", TILE_ROWS).join(cells, "row").join(valid.select("row", "vector"), "row"), "cell")
-    found = written(pairs.mapInArrow(_links(size, threshold), "a long, b long, links long"), "vector_links")
+    pairs = by_tile(tiled(placed, "cell", "row", TILE_ROWS).join(cells, "row").join(valid.select("row", "vector", "size"), "row"), "cell").sortWithinPartitions("cell", "tile_a", "tile_b", "size")
+    found = written(pairs.mapInArrow(_links(threshold), "a long, b long, links long"), "vector_links")
 
     counts = found.groupBy(F.col("a").alias("row")).agg(F.sum("links").alias("n_links"))
     groups = components(found.select("a", "b"), "vector_groups").withColumnRenamed("node", "row")

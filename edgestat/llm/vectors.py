@@ -14,10 +14,9 @@ def usable(vector: Column) -> Column:
     return F.coalesce(F.forall(vector, lambda x: F.coalesce(finite(x.cast("double")), F.lit(False))) & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def common_size(vectors: DataFrame, column: str) -> int:
-    """The length that most usable vectors have, the smaller of equals; 0 without any."""
-    sizes = vectors.groupBy(F.size(column).alias("size")).count().orderBy(F.desc("count"), "size").first()
-    return sizes["size"] if sizes else 0
+def sizes(vectors: DataFrame, column: str) -> list[int]:
+    """The lengths that the vectors have, ascending."""
+    return sorted(r["size"] for r in vectors.select(F.size(column).alias("size")).distinct().collect())
 
 
 def matrix(column: pa.Array | pa.ChunkedArray, size: int) -> np.ndarray:
