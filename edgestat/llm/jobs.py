@@ -1,7 +1,7 @@
 """The operators applied to a folder of tables: ``(spark, root) -> DataFrame``.
 
-``root`` holds ``documents``, ``labels``, ``pages`` and ``embeddings`` as
-``<name>.parquet``.
+``root`` holds ``documents``, ``labels``, ``benchmark``, ``pages`` and
+``embeddings`` as ``<name>.parquet``.
 """
 
 from __future__ import annotations
@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgestat.llm import bpe, minhash_dedup, nearest, packing, quality_classifier, secret_scan, sentence_dedup, sharding, vector_dedup, warc
+from edgestat.llm import bpe, minhash_dedup, nearest, packing, quality_classifier, quality_rules, secret_scan, sentence_dedup, sharding
+from edgestat.llm import source_divergence, target_resampling, vector_dedup, warc
 from edgestat.session import new_work_dir
 
 
@@ -99,3 +100,19 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
         F.col("response.type").alias("record_type"),
         F.regexp_extract("response.refers_to", "^<urn:page:([0-9-]+)>$", 1).try_cast("long").alias("refers_to"),
     )
+
+
+def divergent_sources(spark: SparkSession, root: str) -> DataFrame:
+    """How far each source's words lie from those of its language's other sources,
+    and the terms that mark it."""
+    return source_divergence.source_divergence(read(spark, root, "documents"))
+
+
+def resampled_documents(spark: SparkSession, root: str) -> DataFrame:
+    """All documents weighed by their likeness to the benchmark texts, a quarter of them drawn."""
+    return target_resampling.resample(read(spark, root, "documents"), read(spark, root, "benchmark"))
+
+
+def repetitive_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Length, symbols and repetition of every document, and whether the rules keep it."""
+    return quality_rules.quality_rules(read(spark, root, "documents"))
