@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,8 +19,9 @@ _QUOTED_VALUE = r'"value"\s*:\s*"'
 _BARE_VALUE = r'"value"\s*:\s*(-?[0-9][0-9.eE+\-]*)'
 
 
-def cpu_samples(records: DataFrame, metric: str = METRIC) -> DataFrame:
-    """CPU-seconds counter samples with their labels flattened.
+def cpu_samples(records: DataFrame, metric: str = METRIC, extra: Sequence[str] = ()) -> DataFrame:
+    """CPU-seconds counter samples with their labels flattened, and the record's
+    columns named in ``extra``.
 
     ``labels`` may be an object or a JSON-encoded string of one, so it is
     read as text and parsed again as a map. The value must be a plain
@@ -26,11 +29,12 @@ def cpu_samples(records: DataFrame, metric: str = METRIC) -> DataFrame:
     written, since a parsed number may come back in exponent form).
     """
     # Behind a generator the parsed record is one column, not a parse per field.
-    read = records.select(*RECORD_KEYS, F.col("value").alias("raw"), F.explode(F.array(F.from_json("value", SAMPLE))).alias("outer"))
+    read = records.select(*RECORD_KEYS, *extra, F.col("value").alias("raw"), F.explode(F.array(F.from_json("value", SAMPLE))).alias("outer"))
     outer = F.col("outer")
     staged = barrier(
         read.select(
             *RECORD_KEYS,
+            *extra,
             "raw",
             outer["name"].alias("name"),
             outer["timestamp"].alias("ts_text"),
@@ -50,6 +54,7 @@ def cpu_samples(records: DataFrame, metric: str = METRIC) -> DataFrame:
     )
     return kept.select(
         *RECORD_KEYS,
+        *extra,
         ts.alias("cpu_time_stamp"),
         ts.alias("cpu_time_stamp2"),
         label("instance").alias("instance"),

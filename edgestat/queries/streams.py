@@ -29,7 +29,7 @@ from edgestat.sources.tables import (
     read_records,
     read_table,
 )
-from edgestat.streaming import hourly, kpi_stream, landing, side_jobs
+from edgestat.streaming import error_load, hourly, kpi_stream, landing, side_jobs
 from edgestat.streaming.replay_check import replay_check, replay_summary
 
 GRID_FIRST_MS = 1_709_510_400_000
@@ -49,6 +49,14 @@ def b2b_kpi_stream(spark: SparkSession, root: str) -> DataFrame:
     return kpi_stream.run_kpi_stream(spark, kpi_stream.B2B, source, work, seed=read_table(spark, root, B2B_KPI_STATE))
 
 
+def b2b_kpi_once_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The same store, with each log record counted once although the topics
+    deliver some of them again."""
+    work = new_work_dir(spark, "b2b_kpi_once_stream")
+    source = _stream(spark, root, B2B_RECORDS)
+    return kpi_stream.run_kpi_stream(spark, kpi_stream.B2B, source, work, seed=read_table(spark, root, B2B_KPI_STATE), once=True)
+
+
 def ott_kpi_stream(spark: SparkSession, root: str) -> DataFrame:
     """Five-minute video KPIs from the three direct feeds merged into the
     video KPI store."""
@@ -129,6 +137,13 @@ def b2b_archive_backfill(spark: SparkSession, root: str) -> DataFrame:
     return read_parts(spark, f"{work}/facts", f"{columns}, vendor STRING, hour STRING").select(*names)
 
 
+def server_error_cpu_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Failing requests beside the CPU samples of their server within five
+    minutes, matched while both arrive."""
+    sources = [_stream(spark, root, table) for table in (B2B_RECORDS, OTT_RECORDS, CPU_RECORDS)]
+    return error_load.run(spark, *sources, new_work_dir(spark, "server_error_cpu_stream"))
+
+
 def cpu_samples(spark: SparkSession, root: str) -> DataFrame:
     """CPU-seconds counter samples with flattened labels."""
     return metrics.cpu_samples(read_records(spark, root, CPU_RECORDS))
