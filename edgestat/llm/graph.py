@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +25,36 @@ def local_components(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return label
 
 
+def connect(size: int, near: Callable[[int], np.ndarray]) -> np.ndarray:
+    """The smallest node of each node's component, where ``near(i)`` gives the
+    nodes linked to node i, i itself included or not.
+
+    Only nodes whose links can still tell something are asked for: first one
+    leader after the other, from the nodes that no leader before reached; then the
+    nodes outside the largest component, as a link between two components has an end
+    there. In a group of near copies a few leaders reach all.
+    """
+    label, asked, reached = np.arange(size), np.zeros(size, bool), np.zeros(size, bool)
+
+    def ask(i: int) -> None:
+        found = np.append(near(i), i)
+        asked[i] = reached[found] = True
+        met = np.unique(label[found])
+        if len(met) > 1:
+            merged = np.zeros(size, bool)
+            merged[met] = True
+            label[merged[label]] = met[0]
+
+    for i in range(size):
+        if not reached[i]:
+            ask(i)
+    while True:
+        outside = np.flatnonzero((label != np.bincount(label).argmax()) & ~asked)
+        if not len(outside):
+            return label
+        ask(outside[0])
+
+
 def components(edges: DataFrame, name: str = "components") -> DataFrame:
     """``edges(a, b)`` of longs to ``(node, component)``; component is the
     component's smallest node. Nodes without an edge don't appear.

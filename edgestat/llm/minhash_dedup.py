@@ -10,13 +10,14 @@
 3. Pairs within the distance link their nodes to candidate clusters; in each
    cluster, links are confirmed on the full shingle sets.
 
-Groups of any size are compared tile by tile, and tasks return a spanning
-forest instead of pairs.
+Links only have to connect, so a group of near copies is compared with a few
+leaders instead of pair by pair. Groups too large for a task are compared tile by
+tile. Tasks return a spanning forest instead of pairs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import combinations
 
 import numpy as np
@@ -25,13 +26,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgestat.llm.frames import by_tile, slices, tiled, whole_groups, written
-from edgestat.llm.graph import components, local_components
+from edgestat.llm.graph import components, connect, local_components
 from edgestat.llm.wordhash import mix, shingles
 
 SYMBOLS, CHUNKS, CHUNK_ERRORS = 20, 4, 2
 MAX_DISTANCE = CHUNKS * (CHUNK_ERRORS + 1) - 1
-TILE_ROWS = 4_000
+# The most rows of a tile of signatures, and the most shingles of a tile of texts.
+# A text counts TEXT_COST more, which bounds a tile's rows as well.
+TILE_ROWS = 100_000
 TILE_SHINGLES = 4_000_000
+TEXT_COST = 40
+SMALL_TILE = 32
 _SEEDS = mix(np.arange(1, SYMBOLS + 2, dtype=np.uint64))
 
 
@@ -74,62 +79,62 @@ def _index_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(keys.ravel().view(np.int64)), pa.array(np.repeat(batch.column("node").to_numpy(), len(choices)))], ["key", "node"])
 
 
-def _edges(nodes: np.ndarray, a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
-    """A spanning forest of the links a-b between positions, as edges of nodes."""
-    label = local_components(len(nodes), a, b)
+def _edges(nodes: np.ndarray, label: np.ndarray) -> pa.RecordBatch:
+    """Each position's label, a position too, as an edge of nodes."""
     linked = np.flatnonzero(label != np.arange(len(nodes)))
     return pa.RecordBatch.from_arrays([pa.array(nodes[linked]), pa.array(nodes[label[linked]])], ["a", "b"])
 
 
 def _near_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Within each tile, link the pairs of signatures within the distance."""
+    """Within each tile, link the signatures within the distance."""
     for table, starts in whole_groups(batches, ["key", "tile_a", "tile_b"]):
         signature = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint16).reshape(-1, SYMBOLS)
-        end = np.repeat(starts[1:], np.diff(starts))
-        cross = table.column("tile_a").to_numpy() != table.column("tile_b").to_numpy()
-        block = table.column("block").to_numpy()
-        found_a, found_b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        at = np.arange(table.num_rows)
-        for lag in range(1, int(np.diff(starts).max())):
+        node, size = table.column("node").to_numpy(), np.diff(starts)
+        # The many small tiles are compared together, row by row with the next, the one after it and so on.
+        end = np.repeat(starts[1:], size)
+        at = np.flatnonzero(np.repeat(size <= SMALL_TILE, size))
+        found_a, found_b = [at[:0]], [at[:0]]
+        for lag in range(1, SMALL_TILE):
             at = at[at + lag < end[at]]
             near = (signature[at] != signature[at + lag]).sum(1) <= MAX_DISTANCE
-            near &= ~cross[at] | (block[at] != block[at + lag])
             found_a.append(at[near])
             found_b.append(at[near] + lag)
-        yield _edges(table.column("node").to_numpy(), np.concatenate(found_a), np.concatenate(found_b))
+        label = local_components(len(node), np.concatenate(found_a), np.concatenate(found_b))
+        for i in np.flatnonzero(size > SMALL_TILE):
+            own = signature[starts[i] : starts[i + 1]]
+            label[starts[i] : starts[i + 1]] = starts[i] + connect(len(own), lambda k: np.flatnonzero((own != own[k]).sum(1) <= MAX_DISTANCE))
+        yield _edges(node, label)
+
+
+def _alike(values: np.ndarray, offsets: np.ndarray, percent: int) -> Callable[[int], np.ndarray]:
+    """For sets of values (ascending, from offset to offset): which are similar enough to the i-th."""
+    size = np.diff(offsets)
+    holders = np.repeat(np.arange(len(size)), size)[np.argsort(values, kind="stable")]
+    _, term, count = np.unique(values, return_inverse=True, return_counts=True)
+    first = np.cumsum(count) - count
+
+    def near(i: int) -> np.ndarray:
+        terms = term[offsets[i] : offsets[i + 1]]
+        terms = terms[count[terms] > 1]
+        n = count[terms]
+        spots = np.repeat(first[terms] - np.cumsum(n) + n, n) + np.arange(n.sum())
+        both = np.bincount(holders[spots], minlength=len(size))
+        return np.flatnonzero(100 * both >= percent * (size[i] + size - both))
+
+    return near
 
 
 def _similar_sets(width: int, percent: int):
-    """Within each tile, link the pairs whose full shingle sets are similar enough."""
+    """Within each tile, link the texts whose full shingle sets are similar enough."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, starts in whole_groups(batches, ["component", "tile_a", "tile_b"]):
-            found_a, found_b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-            cross = table.column("tile_a").to_numpy() != table.column("tile_b").to_numpy()
-            block = table.column("block").to_numpy()
+            label = np.arange(table.num_rows)
             for lo, hi in zip(starts[:-1], starts[1:]):
-                if hi - lo < 2:
-                    continue
-                values, offsets = shingles(table.column("text").slice(lo, hi - lo).combine_chunks(), width)
-                size = np.diff(offsets)
-                row = np.repeat(np.arange(hi - lo), size)
-                order = np.argsort(values, kind="stable")
-                _, term, count = np.unique(values, return_inverse=True, return_counts=True)
-                first = np.cumsum(count) - count
-                holders = row[order]
-                for i in range(hi - lo - 1):
-                    terms = term[offsets[i] : offsets[i + 1]]
-                    terms = terms[count[terms] > 1]
-                    n = count[terms]
-                    spots = np.repeat(first[terms] - np.cumsum(n) + n, n) + np.arange(n.sum())
-                    both = np.bincount(holders[spots], minlength=hi - lo)[i + 1 :]
-                    near = 100 * both >= percent * (size[i] + size[i + 1 :] - both)
-                    if cross[lo]:
-                        near &= block[lo + i] != block[lo + i + 1 : hi]
-                    mates = np.flatnonzero(near) + lo + i + 1
-                    found_a.append(np.full(len(mates), lo + i))
-                    found_b.append(mates)
-            yield _edges(table.column("node").to_numpy(), np.concatenate(found_a), np.concatenate(found_b))
+                if hi - lo > 1:
+                    sets = shingles(table.column("text").slice(lo, hi - lo).combine_chunks(), width)
+                    label[lo:hi] = lo + connect(hi - lo, _alike(*sets, percent))
+            yield _edges(table.column("node").to_numpy(), label)
 
     return run
 
@@ -167,7 +172,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     near = by_tile(mates, "key").mapInArrow(_near_signatures, "a long, b long")
     clusters = components(near, "candidates")
 
-    wanted = tiled(clusters.join(nodes.drop("signature"), "node"), "component", "node", TILE_SHINGLES, "n_shingles")
+    texts_of = clusters.join(nodes.drop("signature"), "node").withColumn("cost", F.col("n_shingles") + TEXT_COST)
+    wanted = tiled(texts_of, "component", "node", TILE_SHINGLES, "cost")
     same = texts["id"].eqNullSafe(wanted["id"]) & (texts["text_hash"] == wanted["text_hash"])
     members = texts.join(wanted, same).select("node", "component", "block", "tile_a", "tile_b", "text").dropDuplicates(["node", "tile_a", "tile_b"])
     links = by_tile(members, "component").mapInArrow(_similar_sets(shingle_words, percent), "a long, b long")
