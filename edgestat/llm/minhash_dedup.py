@@ -11,8 +11,9 @@
    cluster, links are confirmed on the full shingle sets.
 
 Links only have to connect, so a group of near copies is compared with a few
-leaders instead of pair by pair. Groups too large for a task are compared tile by
-tile. Tasks return a spanning forest instead of pairs.
+leaders instead of pair by pair. A cluster too large for a task is cut into blocks,
+each compared within itself and with one text that all blocks hold; only texts not
+linked to that one meet the other blocks. Tasks return a spanning forest instead of pairs.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgestat.llm.frames import by_tile, slices, tiled, whole_groups, written
@@ -107,18 +108,37 @@ def _near_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def _alike(values: np.ndarray, offsets: np.ndarray, percent: int) -> Callable[[int], np.ndarray]:
-    """For sets of values (ascending, from offset to offset): which are similar enough to the i-th."""
-    size = np.diff(offsets)
-    holders = np.repeat(np.arange(len(size)), size)[np.argsort(values, kind="stable")]
+    """For sets of values (ascending, from offset to offset): which are similar enough to the i-th.
+
+    Each set is held by what tells it from the usual one, the values that most sets
+    have: those it has besides them and those it lacks. Two sets differ by as much as
+    these do, so what near copies share costs nothing.
+    """
+    rows, size = len(offsets) - 1, np.diff(offsets)
+    holder = np.repeat(np.arange(rows), size)
     _, term, count = np.unique(values, return_inverse=True, return_counts=True)
+    usual = np.flatnonzero(2 * count > rows)
+    place = np.full(len(count), -1)
+    place[usual] = np.arange(len(usual))
+    lacks = np.ones((rows, len(usual)), bool)
+    has = place[term] >= 0
+    lacks[holder[has], place[term[has]]] = False
+    short, which = np.nonzero(lacks)
+    holder, term = np.r_[holder[~has], short], np.r_[term[~has], usual[which]]
+    by_row = term[np.argsort(holder, kind="stable")]
+    extent = np.bincount(holder, minlength=rows)
+    at = np.r_[0, np.cumsum(extent)]
+    holder = holder[np.argsort(term, kind="stable")]
+    count = np.bincount(term, minlength=len(count))
     first = np.cumsum(count) - count
 
     def near(i: int) -> np.ndarray:
-        terms = term[offsets[i] : offsets[i + 1]]
+        terms = by_row[at[i] : at[i + 1]]
         terms = terms[count[terms] > 1]
         n = count[terms]
         spots = np.repeat(first[terms] - np.cumsum(n) + n, n) + np.arange(n.sum())
-        both = np.bincount(holders[spots], minlength=len(size))
+        both = (size + size[i] - extent - extent[i]) // 2 + np.bincount(holder[spots], minlength=rows)
+        both[i] = size[i]
         return np.flatnonzero(100 * both >= percent * (size[i] + size - both))
 
     return near
@@ -139,6 +159,11 @@ def _similar_sets(width: int, percent: int):
     return run
 
 
+def _block(blocks: str) -> Column:
+    """Which of its cluster's blocks a node is dealt to."""
+    return F.pmod(F.xxhash64(F.lit("block"), "node"), F.col(blocks)).cast("int")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """One row per input row: the id, ``n_shingles``, ``component_id``, ``kept``,
     ``text_hash`` (xxhash64 of the text, null as empty) and ``component_hash``.
@@ -173,11 +198,28 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     clusters = components(near, "candidates")
 
     texts_of = clusters.join(nodes.drop("signature"), "node").withColumn("cost", F.col("n_shingles") + TEXT_COST)
-    wanted = tiled(texts_of, "component", "node", TILE_SHINGLES, "cost")
-    same = texts["id"].eqNullSafe(wanted["id"]) & (texts["text_hash"] == wanted["text_hash"])
-    members = texts.join(wanted, same).select("node", "component", "block", "tile_a", "tile_b", "text").dropDuplicates(["node", "tile_a", "tile_b"])
-    links = by_tile(members, "component").mapInArrow(_similar_sets(shingle_words, percent), "a long, b long")
-    linked = components(links, "links")
+    blocks = lambda cost: F.ceil(F.sum(cost) / TILE_SHINGLES).cast("int")
+    texts_of = texts_of.join(texts_of.groupBy("component").agg(F.count("*").alias("n"), blocks("cost").alias("blocks")).where("n > 1"), "component").drop("n")
+    texts_of = written(texts_of.withColumn("block", _block("blocks")), "cluster_texts")
+
+    def confirmed(tiles: DataFrame) -> DataFrame:
+        same = texts["id"].eqNullSafe(tiles["id"]) & (texts["text_hash"] == tiles["text_hash"])
+        members = texts.join(tiles, same).select("node", "component", "tile_a", "tile_b", "text").dropDuplicates(["node", "tile_a", "tile_b"])
+        return by_tile(members, "component").mapInArrow(_similar_sets(shingle_words, percent), "a long, b long")
+
+    # First each block by itself and with the cluster's first text; then whatever isn't linked to that text meets the other blocks.
+    leads = F.col("node") == F.col("component")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    own = texts_of.where(~leads).withColumn("tile_a", F.col("block")).union(texts_of.where(leads).withColumn("tile_a", every("blocks")))
+    links = written(confirmed(own.withColumn("tile_b", F.lit(0))), "links")
+    linked = components(links, "groups")
+    split = texts_of.where("blocks > 1")
+    apart = split.join(linked.select("node", F.col("component").alias("group")), "node", "left").where("not group <=> component").drop("group")
+    if not apart.isEmpty():
+        rest = apart.groupBy("component").agg(blocks("cost").alias("rest_blocks"))
+        askers = apart.join(rest, "component").withColumn("tile_a", _block("rest_blocks")).withColumn("tile_b", every("blocks"))
+        asked = split.join(rest, "component").withColumn("tile_a", every("rest_blocks")).withColumn("tile_b", F.col("block"))
+        linked = components(links.union(confirmed(askers.union(asked))), "groups")
 
     groups = nodes.join(linked, "node", "left").select("node", "least", F.coalesce("component", "node").alias("group"))
     smallest = groups.groupBy("group").agg(F.min("least").alias("smallest"))

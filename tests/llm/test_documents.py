@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from edgestat.llm import bpe, minhash_dedup, packing, quality_classifier, secret_scan, sentence_dedup, sharding
+from edgestat.llm.graph import connect
 from tests.llm.helpers import CLASHING, DOCS, odd_rows, prose, table
 
 
@@ -223,3 +224,11 @@ def test_empty_tables_stay_empty(spark, operator):
     assert operator(spark.createDataFrame([], DOCS)).collect() == []
 
 
+
+
+def test_near_copies_are_compared_with_few_leaders():
+    sets = [sorted({*range(1, 60)} - {i % 59 + 1} | {1000 + i}) for i in range(3000)] + [[5000, 5001], [5000, 5001]]
+    near = minhash_dedup._alike(np.concatenate(sets).astype(np.uint64), np.r_[0, np.cumsum([len(s) for s in sets])], 80)
+    asked = []
+    label = connect(len(sets), lambda i: asked.append(i) or near(i))
+    assert label.tolist() == [0] * 3000 + [3000, 3000] and len(asked) < 5
