@@ -1,11 +1,7 @@
 """Packing of tokenised documents into fixed-length sequences by bin completion.
 
 Only piece lengths matter to a packing, and there are at most ``capacity`` of
-them, so the search runs on a histogram. It takes the largest length left,
-fills the remaining room as far as any choice of pieces can (larger lengths
-first; branches from which the shorter lengths' subset sums cannot reach the
-best total are cut) and applies that filling as often as the counts allow. Each
-filling is exact; bins are completed greedily, one after the other. Pieces
+them, so the search (see :mod:`edgestat.llm.bins`) runs on a histogram. Pieces
 are then numbered within their length and take their places in parallel.
 """
 
@@ -20,56 +16,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from edgestat.llm.bins import pack_bins
 from edgestat.llm.frames import slices, written
 from edgestat.llm.tokens import byte_bpe
 
 NUMBERING_BUCKETS = 1_024
 
 
-def _best_filling(room: int, counts: np.ndarray, lengths: list[int]) -> list[int]:
-    """Lengths (descending, at most ``counts`` of each) that leave the least of
-    ``room``; of equals, the one with the longest pieces first."""
-    lengths = [n for n in lengths if n <= room]
-    # Bit k of sums[i] tells whether the i shortest lengths can add up to k.
-    sums = [1]
-    for n in reversed(lengths):
-        reached, copies, step = sums[-1], min(int(counts[n]), room // n), 1
-        while copies:
-            step = min(step, copies)
-            reached |= reached << step * n
-            copies -= step
-            step *= 2
-        sums.append(reached & ((1 << room + 1) - 1))
-    left = sums.pop().bit_length() - 1
-    filling = []
-    for n in lengths:
-        shorter = sums.pop()
-        copies = min(int(counts[n]), left // n)
-        while not shorter >> left - copies * n & 1:
-            copies -= 1
-        filling += [n] * copies
-        left -= copies * n
-    return filling
-
-
-def complete_bins(histogram: dict[int, int], capacity: int) -> list[tuple[int, list[int]]]:
-    """Fillings of bins as (how many bins, their lengths) for ``{length: count}``."""
-    counts = np.zeros(capacity + 1, np.int64)
-    for length, count in histogram.items():
-        counts[length] = count
-    bins = []
-    while counts.any():
-        lengths = np.flatnonzero(counts)[::-1].tolist()
-        counts[lengths[0]] -= 1
-        filling = [lengths[0], *_best_filling(capacity - lengths[0], counts, lengths)]
-        counts[lengths[0]] += 1
-        used = np.bincount(filling, minlength=capacity + 1)
-        times = int((counts[used > 0] // used[used > 0]).min())
-        counts -= times * used
-        bins.append((times, filling))
-    return bins
-
-
 class Placement:
     """Where the n-th piece of each length goes."""
 
@@ -133,7 +86,7 @@ def pack(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", capaci
     schema = f"id {kind}, text_hash long, piece int, start long, length long, ids_crc32 long"
     pieces = written(rows.mapInArrow(_pieces(vocabulary, end_id, capacity), schema), "pieces")
     histogram = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
-    place = Placement(complete_bins(histogram, capacity))
+    place = Placement(pack_bins(histogram, capacity))
 
     # Number the pieces of each length: within hashed buckets, plus the sizes of the buckets before.
     order = ["id", "text_hash", "piece"]

@@ -83,17 +83,6 @@ def test_packing_is_exact_and_tight(spark):
     assert len(sequences) <= -(-sum(r.length for r in out) // 512) + 1
 
 
-def test_bin_completion_finds_perfect_fillings():
-    assert sum(n for n, _ in packing.complete_bins({6: 2, 5: 2, 4: 2, 3: 2, 2: 1}, 10)) == 4
-    assert packing.complete_bins({10: 3}, 10) == [(3, [10])] and packing.complete_bins({}, 10) == []
-
-
-def test_a_filling_that_needs_one_certain_piece_is_found():
-    # Only the piece of 331 makes a sum that isn't a multiple of three.
-    times, filling = packing.complete_bins({**{3 * k: 4 for k in range(5, 112)}, 331: 1}, 1000)[0]
-    assert times == 1 and sum(filling) == 1000
-
-
 SECRETS = [  # made up; none of these was ever in use
     'API_KEY: "abcdEFGH1234=="', "password=short", "token: secret:abcdefghijklmnop", "apikey='0123456789abcdef0123'", "AKIAABCDEFGHIJKLMN AKIASHORT",
     "é🙂 passwd = Zz.9_-/+=aaaaaa, sha deadbeefdeadbeef1", "0123456789abcde", "deadbeefdeadbeefdeadbeef",
