@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from edgestat.llm.frames import slices, written
 from edgestat.llm.wordhash import utf8
 
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 4 << 20
 MIN_DOCS = 10
 TOP_TERMS = 10
 SCALE = 1_000_000_000

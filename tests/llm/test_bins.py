@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from edgestat.llm.bins import best_fit, fewest, pack_bins
+from edgestat.llm.bins import best_fit, fewest, fillings, pack_bins
 
 
 def bins_used(histogram, capacity):
@@ -65,11 +65,16 @@ def test_pieces_that_fill_every_bin_do_so(capacity, bins, parts):
         assert bins_used(Counter(b - a for c in cuts for a, b in zip(c, c[1:])), capacity) == bins
 
 
-def test_counts_may_be_huge_and_some_fillings_need_one_certain_piece():
+def test_counts_may_be_huge():
     assert bins_used({6: 2 * 10**12, 5: 2 * 10**12, 4: 10**12, 2: 2 * 10**12}, 10) == 3 * 10**12
     assert pack_bins({10: 3}, 10) == [(3, [10])] and pack_bins({}, 10) == []
+
+
+def test_a_filling_that_needs_one_certain_piece_comes_first():
     # Only the piece of 331 makes a sum that isn't a multiple of three.
-    assert any(sum(filling) == 1000 for _, filling in pack_bins({**{3 * k: 4 for k in range(5, 112)}, 331: 1}, 1000))
+    counts = np.bincount([*range(15, 334, 3)] * 4 + [331], minlength=1001)
+    first = next(f for f in fillings(667, counts, 667) if f)
+    assert sum(first) == 667 and 331 in first
 
 
 def test_a_short_search_loses_bins_but_no_pieces():
