@@ -98,7 +98,7 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
         F.col("response.http_length").alias("payload_bytes"),
         F.col("response.payload_digest").alias("payload_digest"),
         F.col("response.type").alias("record_type"),
-        F.regexp_extract("response.refers_to", "^<urn:page:([0-9-]+)>$", 1).try_cast("long").alias("refers_to"),
+        F.regexp_extract("response.refers_to", "^<urn:page:([0-9-]+):", 1).try_cast("long").alias("refers_to"),
     )
 
 

@@ -20,14 +20,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from edgestat.llm.frames import whole_groups, written
+from edgestat.llm.frames import written
 from edgestat.llm.vectors import matrix, sizes, usable
 
 SAMPLE_ROWS = 8_000
 SAMPLE_QUERIES = 200
 ROTATIONS, ROUNDS = 4, 15
 COVERED = 0.98
-INDEX_BLOCK, QUERY_BLOCK = 8_192, 2_048
+# Rows of the index that a task holds at once. Each row is in one block, and every query meets all blocks.
+INDEX_BLOCK = 65_536
 _BITS = np.array([bin(i).count("1") for i in range(256)], np.uint8)
 _APART = _BITS[np.arange(256)[:, None] ^ np.arange(256)]
 
@@ -68,32 +69,55 @@ def _probe(index: list[tuple[np.ndarray, np.ndarray]], code: np.ndarray, errors:
     return np.flatnonzero(hit)
 
 
+class Block:
+    """One block of the index: its vectors, their codes and the rows of each byte value."""
+
+    def __init__(self, codes: Codes, rows: pa.Table, size: int):
+        self.codes, self.size = codes, size
+        self.vectors, self.row, self.id = matrix(rows.column("vector"), size), rows.column("row").to_numpy(), rows.column("id").to_numpy()
+        self.stored = codes(self.vectors)
+        self.bytes = [(np.argsort(b, kind="stable"), np.bincount(b, minlength=256)) for b in self.stored.T]
+
+    def search(self, asked: pa.RecordBatch, k: int) -> pa.RecordBatch:
+        """Each query's ``k`` nearest rows of the block. A wider radius is tried while too few are found."""
+        x, rows = matrix(asked.column("vector"), self.size), asked.column("row").to_numpy()
+        out = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+        for query, query_row, code in zip(x, rows, self.codes(x)):
+            radius = self.codes.radius
+            while True:
+                near = _probe(self.bytes, code, radius // len(self.bytes), len(self.row))
+                near = near[_BITS[self.stored[near] ^ code].sum(1, dtype=np.int64) <= radius]
+                near = near[self.row[near] != query_row]
+                if len(near) >= k or radius >= 8 * len(self.bytes):
+                    break
+                radius = min(radius + len(self.bytes), 8 * len(self.bytes))
+            score = np.sqrt(((self.vectors[near] - query) ** 2).sum(1))
+            best = np.arange(len(near)) if len(near) <= k else np.flatnonzero(score <= np.partition(score, k - 1)[k - 1])
+            best = best[np.lexsort((self.id[near[best]], score[best]))][:k]
+            out.append((np.full(len(best), query_row), self.row[near[best]], score[best]))
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in map(np.concatenate, zip(*out))], ["query_row", "row", "score"])
+
+
 def _search(codes: Codes, size: int, k: int):
+    """Holds one block at a time; its queries come after its rows and stream past."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, starts in whole_groups(batches, ["index_block", "query_block"]):
-            out = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
-            for lo, hi in zip(starts[:-1], starts[1:]):
-                part = table.slice(int(lo), int(hi - lo))
-                asks = part.column("asks").to_numpy()
-                x, row = matrix(part.column("vector"), size), part.column("row").to_numpy()
-                base, base_row = x[~asks], row[~asks]
-                stored = codes(base)
-                index = [(np.argsort(b, kind="stable"), np.bincount(b, minlength=256)) for b in stored.T]
-                for query, query_row, code in zip(x[asks], row[asks], codes(x[asks])):
-                    radius = codes.radius
-                    while True:
-                        near = _probe(index, code, radius // len(index), len(base))
-                        near = near[_BITS[stored[near] ^ code].sum(1, dtype=np.int64) <= radius]
-                        near = near[base_row[near] != query_row]
-                        if len(near) >= k or radius >= 8 * len(index):
-                            break
-                        radius = min(radius + len(index), 8 * len(index))
-                    score = np.sqrt(((base[near] - query) ** 2).sum(1))
-                    best = np.arange(len(near)) if len(near) <= k else np.flatnonzero(score <= np.partition(score, k - 1)[k - 1])
-                    best = best[np.lexsort((part.column("id").to_numpy()[~asks][near[best]], score[best]))][:k]
-                    out.append((np.full(len(best), query_row), base_row[near[best]], score[best]))
-            query_rows, rows, scores = map(np.concatenate, zip(*out))
-            yield pa.RecordBatch.from_arrays([pa.array(query_rows), pa.array(rows), pa.array(scores)], ["query_row", "row", "score"])
+        number, held, block = None, [], None
+        for batch in batches:
+            of, asks = batch.column("block").to_numpy(), batch.column("asks").to_numpy(zero_copy_only=False)
+            cuts = np.flatnonzero((np.diff(of) != 0) | (np.diff(asks.astype(np.int8)) != 0)) + 1
+            for lo, hi in zip(np.r_[0, cuts], np.r_[cuts, len(of)]):
+                if lo == hi:
+                    continue
+                part = batch.slice(int(lo), int(hi - lo))
+                if of[lo] != number:
+                    number, held, block = of[lo], [], None
+                if not asks[lo]:
+                    held.append(part)
+                elif held or block:
+                    block = block or Block(codes, pa.Table.from_batches(held), size)
+                    held = []
+                    yield block.search(part, k)
 
     return run
 
@@ -103,14 +127,10 @@ def _found(rows: DataFrame, size: int, k: int, sample_rows: int) -> DataFrame:
     sample = matrix(rows.orderBy(F.xxhash64("id"), "row").limit(sample_rows).select("vector").toArrow().column("vector"), size)
     codes = Codes(sample, k)
 
-    count = rows.agg(F.count("*"), F.count_if("asks")).first()
-    index_blocks, query_blocks = -(-count[0] // INDEX_BLOCK) or 1, -(-count[1] // QUERY_BLOCK) or 1
-    block = lambda n: F.pmod(F.xxhash64("row"), F.lit(n))
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)).cast("array<long>"))
-    base = rows.select("row", "id", "vector", F.lit(False).alias("asks"), block(index_blocks).alias("index_block"), every(query_blocks).alias("query_block"))
-    asked = rows.where("asks").select("row", "id", "vector", "asks", every(index_blocks).alias("index_block"), block(query_blocks).alias("query_block"))
-    blocks = base.union(asked).repartition("index_block", "query_block").sortWithinPartitions("index_block", "query_block")
-    return blocks.mapInArrow(_search(codes, size, k), "query_row long, row long, score double")
+    blocks = -(-rows.count() // INDEX_BLOCK) or 1
+    base = rows.select("row", "id", "vector", F.lit(False).alias("asks"), F.pmod(F.xxhash64("row"), F.lit(blocks)).alias("block"))
+    asked = rows.where("asks").select("row", "id", "vector", "asks", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<long>")).alias("block"))
+    return base.union(asked).repartition("block").sortWithinPartitions("block", "asks").mapInArrow(_search(codes, size, k), "query_row long, row long, score double")
 
 
 def nearest(vectors: DataFrame, queries: Column, k: int = 10, id_col: str = "vec_id", vector_col: str = "embedding", sample_rows: int = SAMPLE_ROWS) -> DataFrame:
@@ -122,7 +142,8 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 10, id_col: str = "vec
     non-finite components, take no part. Vectors are neighbours only of vectors of
     their own length. Repeated rows are neighbours of each other at distance 0. A query
     with fewer than ``k`` others gets them all. The rotations are learned on
-    ``sample_rows`` rows of each length at most, taken in a hashed order of ids.
+    ``sample_rows`` rows of each length at most, taken in a hashed order of ids. An
+    empty table gives an empty result.
     """
     rows = vectors.where(F.col(id_col).isNotNull() & usable(F.col(vector_col))).select(
         F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"), F.coalesce(queries, F.lit(False)).alias("asks")

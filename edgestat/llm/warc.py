@@ -49,7 +49,8 @@ def write_pages(pages: DataFrame, path: str, id_col: str = "page_id", url_col: s
     smallest id is stored in full, the others are revisits of it. Repetitions of
     that row are stored in full too. Null payloads are empty; a null id orders
     last and never stands for others. Blanks and control characters in a URL
-    are percent-encoded; a null URL becomes ``about:blank``.
+    are percent-encoded; a null URL becomes ``about:blank``. An empty table gives
+    no archives.
     """
     html = F.coalesce(F.col(html_col).cast("string"), F.lit(""))
     uri = F.col(url_col).cast("string")
@@ -59,13 +60,13 @@ def write_pages(pages: DataFrame, path: str, id_col: str = "page_id", url_col: s
         F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("string").alias("id"), F.col(id_col).cast("long").alias("number"),
         F.coalesce(uri, F.lit("about:blank")).alias("uri"), html.alias("html"), F.sha2(html, 256).alias("digest"), F.octet_length(html).alias("size"),
     )
-    shared = rows.where(F.col("size") >= MIN_REVISIT_BYTES).groupBy("digest").agg(F.min("number").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    rows = rows.join(shared, "digest", "left").withColumn("revisit", F.coalesce(F.col("first") != F.coalesce("number", F.lit(2**63 - 1)), F.lit(False)))
+    shared = rows.where(F.col("size") >= MIN_REVISIT_BYTES).groupBy("digest").agg(F.min(F.struct(F.col("number").isNull(), "number", "row")).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    rows = rows.join(shared, "digest", "left").withColumn("revisit", F.coalesce(F.col("first.number") != F.coalesce("number", F.lit(2**63 - 1)), F.lit(False)))
     name = lambda kind: F.concat(F.lit("<urn:page:"), F.coalesce("id", F.lit("none")), F.lit(":"), F.col("row"), F.lit(f":{kind}>"))
     response = name("response")
     concurrent = F.concat(F.lit("WARC-Concurrent-To: "), response)
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), F.col("size"), F.lit("\r\n\r\n"))
-    refers = F.when(F.col("revisit"), F.concat(F.lit("WARC-Refers-To: <urn:page:"), F.col("first"), F.lit(">")))
+    refers = F.when(F.col("revisit"), F.concat(F.lit("WARC-Refers-To: <urn:page:"), F.col("first.number"), F.lit(":"), F.col("first.row"), F.lit(":response>")))
     profile = F.when(F.col("revisit"), F.lit("WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"))
     digest = F.concat(F.lit("WARC-Payload-Digest: sha256:"), F.col("digest"))
     records = F.array(
@@ -134,8 +135,10 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
 def captures(records: DataFrame) -> DataFrame:
     """One nested row per capture: ``response`` (or revisit), and the ``request``
-    and ``metadata`` records concurrent to it, null where there is none."""
+    and ``metadata`` records concurrent to it, null where there is none. Records
+    that belong to no response are left out."""
     whole = F.struct(*records.columns)
-    part = lambda kind: records.where(F.col("type") == kind).select(F.col("concurrent_to").alias("at"), whole.alias(kind))
-    main = records.where(F.col("type").isin("response", "revisit")).select(F.col("record_id").alias("at"), whole.alias("response"))
-    return main.join(part("request"), "at", "left").join(part("metadata"), "at", "left").drop("at")
+    parts = {"response": F.col("type").isin("response", "revisit"), "request": F.col("type") == "request", "metadata": F.col("type") == "metadata"}
+    at = F.when(parts["response"], F.col("record_id")).otherwise(F.col("concurrent_to"))
+    grouped = records.where(at.isNotNull()).groupBy(at.alias("at")).agg(*[F.first(F.when(own, whole), ignorenulls=True).alias(kind) for kind, own in parts.items()])
+    return grouped.where("response is not null").drop("at")

@@ -4,6 +4,7 @@ import hashlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -45,7 +46,6 @@ def test_vector_links_match_brute_force(spark, monkeypatch):
 
 def test_search_recall_and_exact_scores(spark, monkeypatch):
     monkeypatch.setattr(nearest, "INDEX_BLOCK", 300)
-    monkeypatch.setattr(nearest, "QUERY_BLOCK", 20)
     rows = [(i, v, 0) for i, v in enumerate(groups(2, 1200, 1.0))] + [(2000 + i, [2.0] * 16, 0) for i in range(15)] + ODD
     out = nearest.nearest(frame(spark, rows), F.col("vec_id") % 20 == 0).collect()
     ids = np.array([r[0] for r in rows[:1215]])
@@ -63,6 +63,38 @@ def test_search_recall_and_exact_scores(spark, monkeypatch):
     assert found >= 0.9 * 10 * (ids % 20 == 0).sum()
 
 
+def test_probing_close_neighbours_visits_a_small_share():
+    rng = np.random.default_rng(5)
+    x = np.repeat(rng.standard_normal((400, 32)), 12, axis=0) + 0.02 * rng.standard_normal((4800, 32))
+    codes = nearest.Codes(x, 10)
+    block = nearest.Block(codes, pa.table({"vector": list(x), "row": np.arange(4800), "id": np.arange(4800)}), 32)
+    visited = [len(nearest._probe(block.bytes, code, codes.radius // len(block.bytes), 4800)) for code in block.stored[::50]]
+    assert np.mean(visited) < 0.25 * 4800
+
+
+def test_equal_vectors_are_counted_without_comparing_them(spark):
+    rows = [(i, [1.0, 2.0, 3.0], 1) for i in range(3000)] + [(5000, [1.0, 2.0, 3.1], 1), (5001, [-1.0, 2.0, 3.0], 1), (5002, [1.0, 2.0, 3.0], 2)]
+    out = {r.vec_id: (r.n_links, r.component_id) for r in vector_dedup.near_duplicate_vectors(frame(spark, rows)).collect()}
+    assert all(out[i] == (3000, 0) for i in range(3000)) and out[5000] == (3000, 0) and out[5001] == (0, 5001) and out[5002] == (0, 5002)
+
+
+def test_cells_hold_about_as_many_strangers_at_any_size():
+    rng = np.random.default_rng(6)
+    shares, found = [], []
+    for rows in (500, 8000):
+        tables, directions = vector_dedup.table_sizes(rows)
+        x = rng.standard_normal((rows, 64))
+        pairs = x[:500] / np.linalg.norm(x[:500], axis=1, keepdims=True)
+        side = rng.standard_normal((500, 64))
+        side -= (side * pairs).sum(1, keepdims=True) * pairs
+        twins = 0.93 * pairs + np.sqrt(1 - 0.93**2) * side / np.linalg.norm(side, axis=1, keepdims=True)
+        batch = lambda v: pa.RecordBatch.from_arrays([pa.array(range(len(v))), pa.array(list(v)), pa.array([1] * len(v))], ["node", "vector", "label_hash"])
+        cells, near = (np.array(next(vector_dedup._cells(tables, directions)(iter([batch(v)]))).column("cells").to_pylist()) for v in (x, twins))
+        found.append((near == cells[:500]).any(1).mean())
+        shares.append(np.mean([(cells[i] == cells).any(1).mean() for i in range(100)]))
+    assert min(found) > 0.99 and shares[1] < 0.6 * shares[0]
+
+
 def test_few_vectors_are_all_found(spark):
     out = nearest.nearest(frame(spark, [(0, [1.0, 0.0], 0), (1, [0.0, 1.0], 0), (2, [-1.0, 0.0], 0)]), F.col("vec_id") == 0).collect()
     assert [(r.vec_id, r.rank) for r in sorted(out, key=lambda r: r.rank)] == [(1, 1), (2, 2)]
@@ -88,7 +120,8 @@ def test_archives_round_trip(spark, tmp_path):
     found = warc.captures(warc.read_records(spark, path)).collect()
     assert len(found) == len(rows)
     first = {"same page " * 20: 3, tricky: 20}
-    seen = Counter()
+    seen, responses = Counter(), {r.response.record_id: r.response for r in found}
+    assert len(responses) == len(found)
     for r in found:
         page = int(r.metadata.fields["page-id"]) if r.metadata.fields["page-id"] else None
         html = next(h or "" for n, _, h in rows if n == page)
@@ -97,6 +130,7 @@ def test_archives_round_trip(spark, tmp_path):
         if first.get(html, page) == page:
             assert r.response.type == "response" and r.response.payload == html.encode()
         else:
-            assert r.response.type == "revisit" and r.response.refers_to == f"<urn:page:{first[html]}>"
+            assert r.response.type == "revisit" and responses[r.response.refers_to].payload == html.encode()
+            assert r.response.refers_to.startswith(f"<urn:page:{first[html]}:")
         assert r.request.concurrent_to == r.response.record_id and " " not in r.request.target_uri
     assert seen == Counter(n for n, _, _ in rows)
