@@ -65,10 +65,10 @@ MAX_SPAN_MS = 9e15
 def to_epoch_ms(c: Column, dialect: Dialect, local_offset: str = LOCAL_OFFSET) -> Column:
     """Epoch ms of ``c`` read in ``dialect``; null when the text does not
     have the dialect's exact shape or names an impossible date."""
+    # Text of another shape leaves the extract empty, which is no time either.
     core = F.regexp_extract(c, dialect.shape, 1)
     offset = UTC if dialect.utc else local_offset
-    ts = F.try_to_timestamp(F.concat(core, F.lit(offset)), F.lit(dialect.pattern + "XXX"))
-    return F.when(F.coalesce(c.rlike(dialect.shape), F.lit(False)), F.unix_millis(ts))
+    return F.unix_millis(F.try_to_timestamp(F.concat(core, F.lit(offset)), F.lit(dialect.pattern + "XXX")))
 
 
 def _two(c: Column) -> Column:

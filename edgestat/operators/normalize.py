@@ -117,6 +117,19 @@ def barrier(df: DataFrame) -> DataFrame:
     return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
 
 
+def _envelope(value: str) -> Column:
+    """The shipper's envelope, null unless ``value`` is one JSON object.
+
+    Inside brackets, text after the object is an error instead of being ignored.
+    Spark reads any value as text, so where a ``message`` may not be a string, its type is looked up.
+    """
+    found = F.from_json(F.concat(F.lit("["), value, F.lit("]")), T.ArrayType(ENVELOPE))
+    whole = (F.size(found) == 1) & F.rtrim(value, F.lit(" \t\r\n")).endswith("}")
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(value), "$.message", "variant"))
+    string = F.when(F.col(value).rlike(r'"message"\s*:\s*[^"\s]'), F.coalesce(kind == "STRING", F.lit(False))).otherwise(True)
+    return F.when(whole & string, F.get(found, 0))
+
+
 def _by_topic(pairs: Iterable[tuple[str, Column]], default: Column | None = None) -> Column:
     expr = None
     for topic, value in pairs:
@@ -150,7 +163,7 @@ def parse(records: DataFrame, layouts: Sequence[Layout], with_columns: bool = Tr
         for lay in layouts[1:]:
             if [f.name for f in lay.schema] != [f.name for f in first]:
                 raise ValueError(f"layouts {layouts[0].name} and {lay.name} differ in schema")
-    env = F.from_json(F.col("value"), ENVELOPE)
+    env = _envelope("value")
     staged = records.select(
         *RECORD_KEYS,
         F.unix_millis(F.col("timestamp")).alias("arrival"),

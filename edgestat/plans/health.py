@@ -5,15 +5,16 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from edgestat.functions.times import floor_to
+from edgestat.functions.times import floor_to, format_hour
 from edgestat.operators import b2b_layouts, normalize, ott_layouts
 from edgestat.operators.prorate import BUCKET_MS
 from edgestat.plans.logs import event_hour
 
 LATE_AFTER_MS = 600_000
+HOUR_MS = 3_600_000
 
 
 def topic_layouts() -> list[normalize.Layout]:
@@ -126,3 +127,16 @@ def landing_vs_kpi(landed: DataFrame, kpi_requests: DataFrame) -> DataFrame:
         F.sum("__lb").alias("landed_bytes"),
         F.sum("__kb").alias("kpi_bytes"),
     )
+
+
+def shipping_gaps(samples: DataFrame, lines: DataFrame) -> DataFrame:
+    """Hours in which a server has CPU samples but no log line (``server_ip``,
+    ``time``), with the time of its last line before. Windows see one row per
+    server and hour."""
+    hour = lambda c: floor_to(F.col(c), HOUR_MS).alias("hour")
+    up = samples.groupBy("server_ip", hour("cpu_time_stamp")).agg(F.count("*").alias("samples"), F.lit(None).cast("long").alias("last"))
+    logged = lines.groupBy("server_ip", hour("time")).agg(F.lit(None).cast("long").alias("samples"), F.max("time").alias("last"))
+    hours = up.union(logged).groupBy("server_ip", "hour").agg(F.max("samples").alias("samples"), F.max("last").alias("last"))
+    before = Window.partitionBy("server_ip").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    found = hours.withColumn("last_log_time", F.max("last").over(before)).where("server_ip is not null and samples is not null and last is null")
+    return found.select("server_ip", format_hour(F.col("hour")).alias("hour"), "samples", "last_log_time")

@@ -12,20 +12,16 @@ from pyspark.sql import functions as F
 from edgestat import schemas
 from edgestat.functions.times import LOCAL_OFFSET_MS, format_hour
 from edgestat.operators.intervals import rate_cap
+from edgestat.sinks.files import names_in
 
 B2B_FEED_PREFIX = "cdn_b2b_"
 FACT_COLUMNS = schemas.names(schemas.B2B_FACT)
-CURRENT_FILE = "_CURRENT"
+POINTERS = "_versions"
 
 
 def read_landed(spark: SparkSession, path: str, schema=schemas.LANDED_B2B) -> DataFrame:
     """A landed store; an absent store reads as an empty, typed table."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
+    return spark.read.schema(schema).parquet(path) if names_in(spark, path) else spark.createDataFrame([], schema)
 
 
 def hours_of(landed: DataFrame, vendors: Sequence[str], first_hour: str, last_hour: str, feed_prefix: str = B2B_FEED_PREFIX) -> DataFrame:
@@ -52,21 +48,28 @@ def rehomed(landed: DataFrame) -> DataFrame:
     )
 
 
+def _pointers(spark: SparkSession, store: str) -> list[str]:
+    """The complete pointers of a versioned store, oldest first."""
+    folder = f"{store.rstrip('/')}/{POINTERS}"
+    return [f"{folder}/{name}" for name in names_in(spark, folder) if "_SUCCESS" in names_in(spark, f"{folder}/{name}")]
+
+
 def write_versioned(spark: SparkSession, df: DataFrame, store: str, partition_cols: Sequence[str]) -> str:
-    """Write ``df`` as a new version of ``store`` and switch readers to it only
-    after the write completed: the version folder is named in ``_CURRENT``,
-    which is replaced last. Returns the version folder."""
+    """Write ``df`` as a new version of ``store``, then switch readers to it by one
+    more numbered pointer. No pointer is ever replaced, so a crash at any
+    moment leaves the old version or the new. Returns the version folder."""
     version = f"{store.rstrip('/')}/v={uuid.uuid4().hex}"
     df.hint("rebalance", *partition_cols).write.mode("errorifexists").partitionBy(*partition_cols).parquet(version)
-    pointer = spark.createDataFrame([(version,)], "version STRING")
-    pointer.coalesce(1).write.mode("overwrite").text(f"{store.rstrip('/')}/{CURRENT_FILE}")
+    # A pointer left incomplete keeps its number to itself.
+    taken = names_in(spark, f"{store.rstrip('/')}/{POINTERS}")
+    path = f"{store.rstrip('/')}/{POINTERS}/{int(taken[-1]) + 1 if taken else 0:012d}"
+    spark.createDataFrame([(version,)], "version STRING").coalesce(1).write.text(path)
     return version
 
 
 def read_current(spark: SparkSession, store: str) -> DataFrame:
-    """Read the version of ``store`` that ``_CURRENT`` names."""
-    version = spark.read.text(f"{store.rstrip('/')}/{CURRENT_FILE}").first()["value"]
-    return spark.read.parquet(version)
+    """Read the version of ``store`` that its last complete pointer names."""
+    return spark.read.parquet(spark.read.text(_pointers(spark, store)[-1]).first()["value"])
 
 
 def rate_outliers(landed: DataFrame, max_rate: float | None = None) -> DataFrame:

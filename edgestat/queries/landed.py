@@ -99,12 +99,12 @@ def b2b_minute_report(spark: SparkSession, root: str) -> DataFrame:
 
 def b2b_vendor_city_report(spark: SparkSession, root: str) -> DataFrame:
     """Each vendor's web traffic per server, domain and city over the trailing
-    settled five minutes, appended to that vendor's history table."""
+    settled five minutes, appended to the history that the vendors share."""
     facts, domains = _landed(spark, root), read_table(spark, root, BUSI_DOMAIN)
     outs = []
     for vendor in ("fh", "hy", "zte"):
         report = reports.b2b_vendor_city_report(facts, domains, vendor, REPORT_NOW_MS, VENDOR_WINDOW_SECONDS)
-        outs.append(publish_report(spark, report, lasting_dir(spark, f"b2b_city_history_{vendor}")))
+        outs.append(publish_report(spark, report, lasting_dir(spark, "b2b_city_history")))
     return reduce(DataFrame.unionByName, outs)
 
 

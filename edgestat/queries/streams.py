@@ -29,7 +29,7 @@ from edgestat.sources.tables import (
     read_records,
     read_table,
 )
-from edgestat.streaming import error_load, hourly, kpi_stream, landing, side_jobs
+from edgestat.streaming import error_load, hourly, kpi_stream, landing, side_jobs, spells
 from edgestat.streaming.replay_check import replay_check, replay_summary
 
 GRID_FIRST_MS = 1_709_510_400_000
@@ -144,6 +144,11 @@ def server_error_cpu_stream(spark: SparkSession, root: str) -> DataFrame:
     return error_load.run(spark, *sources, new_work_dir(spark, "server_error_cpu_stream"))
 
 
+def b2b_activity_spells(spark: SparkSession, root: str) -> DataFrame:
+    """When each server was active for each domain, kept while log records arrive."""
+    return spells.run_spell_stream(spark, _stream(spark, root, B2B_RECORDS), new_work_dir(spark, "b2b_activity_spells"))
+
+
 def cpu_samples(spark: SparkSession, root: str) -> DataFrame:
     """CPU-seconds counter samples with flattened labels."""
     return metrics.cpu_samples(read_records(spark, root, CPU_RECORDS))

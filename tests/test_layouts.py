@@ -155,3 +155,17 @@ def test_request_schema_matches(spark):
     df = records(spark, [("cdn_b2b_fh", envelope(FH_B2B))])
     out = normalize.accepted(normalize.parse(df, [b2b_layouts.fh_requests()]), schemas.B2B_REQUEST)
     assert out.schema.simpleString().endswith(schemas.B2B_REQUEST.simpleString()[len("struct<"):])
+
+
+@pytest.mark.parametrize(
+    "value, accepted",
+    [
+        ('{"message": "a|b", "tags": ["x"]}', True), (' {"message" : "a"} \n', True), ('{"o": {"message": 5}, "message": "a"}', True), ('{"message": "say \\"message\\": 5"}', True),
+        ('{"message": ["a"]}', False), ('{"message": 5}', False), ('{"message": {"a": 1}}', False), ('{"message": null}', False),
+        ('{"message": "a"} x', False), ('{"message": "a"}, {"message": "b"}', False), ('{"message": "a"', False), ('[{"message": "a"}]', False), ("", False), (None, False),
+    ],
+)
+def test_only_one_json_object_with_a_string_message_is_an_envelope(spark, value, accepted):
+    rows = records(spark, [(b2b_layouts.TOPICS[0], value)])
+    reason = normalize.parse(rows, b2b_layouts.request_layouts()).first()["reason"]
+    assert (reason != normalize.BAD_ENVELOPE) == accepted
