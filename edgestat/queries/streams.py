@@ -29,7 +29,7 @@ from edgestat.sources.tables import (
     read_records,
     read_table,
 )
-from edgestat.streaming import error_load, hourly, kpi_stream, landing, side_jobs, spells
+from edgestat.streaming import error_load, hourly, kpi_stream, landing, origin_alerts, side_jobs, spells
 from edgestat.streaming.replay_check import replay_check, replay_summary
 
 GRID_FIRST_MS = 1_709_510_400_000
@@ -149,6 +149,11 @@ def b2b_activity_spells(spark: SparkSession, root: str) -> DataFrame:
     return spells.run_spell_stream(spark, _stream(spark, root, B2B_RECORDS), new_work_dir(spark, "b2b_activity_spells"))
 
 
+def b2b_origin_alert_log(spark: SparkSession, root: str) -> DataFrame:
+    """Alerts of domains whose origin failed repeatedly, raised and closed while log records arrive."""
+    return origin_alerts.run_alert_stream(spark, _stream(spark, root, B2B_RECORDS), new_work_dir(spark, "b2b_origin_alert_log"))
+
+
 def cpu_samples(spark: SparkSession, root: str) -> DataFrame:
     """CPU-seconds counter samples with flattened labels."""
     return metrics.cpu_samples(read_records(spark, root, CPU_RECORDS))
