@@ -11,6 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from edgestat import schemas
 from edgestat.sinks.files import names_in
 
+# A row group is read by one task. Small ones let all cores share the few files of a part.
+ROW_GROUP_BYTES = 2 << 20
+
 
 def record_files(spark: SparkSession, folder: str) -> DataFrame:
     """A stream of all record files at any depth of ``folder``."""
@@ -23,7 +26,8 @@ class Feed:
         which it is null stay out."""
         self.spark = records.sparkSession
         self.held, self.released = f"{work}/held", f"{work}/released"
-        records.withColumn("part", part).where("part is not null").hint("rebalance", "part").write.partitionBy("part").parquet(self.held)
+        parts = records.withColumn("part", part).where("part is not null").hint("rebalance", "part")
+        parts.write.option("parquet.block.size", ROW_GROUP_BYTES).partitionBy("part").parquet(self.held)
         path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         path(self.released).getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(path(self.released))
 

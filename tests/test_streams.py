@@ -3,6 +3,7 @@
 import shutil
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,6 +15,7 @@ from edgestat.sinks.files import publish_report, read_quarantine
 from edgestat.sinks.kpi_store import KpiStore
 from edgestat.sources.tables import read_record_stream, read_records, read_table
 from edgestat.streaming import hourly, kpi_stream, replay_check
+from edgestat.streaming.feed import Feed
 from tests.helpers import envelope, records
 from tests.test_layouts import FH_B2B, FH_HDP, FH_HLS, HW_ACC, ZTE_ACC, ZTE_B2B
 
@@ -182,3 +184,10 @@ def test_each_run_reports_what_had_arrived(spark, sf01, tmp_path):
     wanted = [reports.b2b_snapshot_report(logs.b2b_facts(records.where(F.unix_millis("timestamp") <= now)), domains, servers, now) for now in runs]
     assert all(not w.isEmpty() for w in wanted[1:])
     assert same(rounded(history), rounded(wanted[0].union(wanted[1]).union(wanted[2])))
+
+
+def test_many_tasks_can_share_a_part_of_a_feed(spark, tmp_path):
+    text = F.concat(*[F.sha2(F.concat("id", F.lit(f"/{i}")), 256) for i in range(8)])  # made-up lines that don't compress
+    Feed(spark.range(30_000).select("id", text.alias("value")).coalesce(1), F.lit("a"), str(tmp_path))
+    groups = [pq.ParquetFile(f).metadata.num_row_groups for f in tmp_path.glob("held/part=a/*.parquet")]
+    assert sum(groups) >= 3
