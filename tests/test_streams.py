@@ -191,3 +191,14 @@ def test_many_tasks_can_share_a_part_of_a_feed(spark, tmp_path):
     Feed(spark.range(30_000).select("id", text.alias("value")).coalesce(1), F.lit("a"), str(tmp_path))
     groups = [pq.ParquetFile(f).metadata.num_row_groups for f in tmp_path.glob("held/part=a/*.parquet")]
     assert sum(groups) >= 3
+
+
+def kpi_writer(spark, path):
+    store = KpiStore(spark, f"{path}/store", schemas.B2B_KPI, schemas.B2B_KPI_KEYS)
+    return kpi_stream.kpi_batch_writer(kpi_stream.B2B, store, f"{path}/latest", f"{path}/quarantine")
+
+
+def test_an_empty_batch_is_seen_before_parsing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(normalize, "parse", None)
+    kpi_writer(spark, tmp_path)(records(spark, [("another topic", envelope(FH_B2B))]), 0)
+    assert not list(tmp_path.iterdir())
