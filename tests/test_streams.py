@@ -202,3 +202,12 @@ def test_an_empty_batch_is_seen_before_parsing(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(normalize, "parse", None)
     kpi_writer(spark, tmp_path)(records(spark, [("another topic", envelope(FH_B2B))]), 0)
     assert not list(tmp_path.iterdir())
+
+
+def test_a_batch_writes_a_file_per_core_at_most(spark, small, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")  # as in a stream
+    session.conf.set("spark.sql.shuffle.partitions", 5 * spark.sparkContext.defaultParallelism)
+    kpi_writer(session, tmp_path)(read_records(session, small, "b2b_log_records"), 0)
+    for folder in ("store/deltas", "latest"):
+        assert 0 < len(list(tmp_path.glob(f"{folder}/**/*.parquet"))) <= spark.sparkContext.defaultParallelism
