@@ -169,3 +169,8 @@ def test_only_one_json_object_with_a_string_message_is_an_envelope(spark, value,
     rows = records(spark, [(b2b_layouts.TOPICS[0], value)])
     reason = normalize.parse(rows, b2b_layouts.request_layouts()).first()["reason"]
     assert (reason != normalize.BAD_ENVELOPE) == accepted
+
+
+def test_an_envelope_is_parsed_once(spark):
+    parsed = normalize.parse(records(spark, [(b2b_layouts.FH_TOPIC, envelope(FH_B2B))]).repartition(1), b2b_layouts.request_layouts())
+    assert parsed._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
