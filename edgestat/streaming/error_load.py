@@ -13,10 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from edgestat.operators import b2b_layouts, ott_layouts
 from edgestat.operators.normalize import RECORD_KEYS
 from edgestat.plans import logs, metrics
 
 WITHIN_MS = 300_000
+# As wide as the span of an error's partners, so that span always touches two cells.
+CELL_MS = 2 * WITHIN_MS
 LATE_MS = 3 * 3_600_000
 # How far a clock may run ahead of the broker's for its rows to be matched for sure.
 AHEAD_MS = 3_600_000
@@ -37,12 +40,11 @@ def _columns(ddl: str) -> list[str]:
 
 def errors(web: DataFrame, video: DataFrame) -> DataFrame:
     """Requests that the server or its origin answered with a 5xx status."""
-    parts = [logs.b2b_requests(web, extra=["arrival"]), logs.ott_requests(video, extra=["arrival"])]
-    shared = [*RECORD_KEYS, "server_ip", "reqendtime", "httpstatus", "upstream_httpstatus", "arrival"]
-    both = parts[0].select(*shared).union(parts[1].select(*shared))
-    failed = F.col("httpstatus").startswith("5") | F.col("upstream_httpstatus").startswith("5")
+    shared = ["server_ip", "reqendtime", "httpstatus", "upstream_httpstatus"]
+    feeds = (web, b2b_layouts.request_layouts()), (video, ott_layouts.request_layouts())
+    parts = [logs.failed_requests(records, layouts, shared, extra=["arrival"]) for records, layouts in feeds]
     late = F.col("arrival") - F.col("reqendtime") > LATE_MS
-    return both.where(failed).withColumns({"seen": F.timestamp_millis("arrival"), "late": F.coalesce(late, F.lit(False))}).select(*_columns(ERROR))
+    return parts[0].union(parts[1]).withColumns({"seen": F.timestamp_millis("arrival"), "late": F.coalesce(late, F.lit(False))}).select(*_columns(ERROR))
 
 
 def samples(records: DataFrame) -> DataFrame:
@@ -53,12 +55,20 @@ def samples(records: DataFrame) -> DataFrame:
 
 def matched(failed: DataFrame, sampled: DataFrame) -> DataFrame:
     """Pairs of one server at most ``WITHIN_MS`` apart. Rows in time arrive within
-    ``LATE_MS`` of their time, which bounds how far apart partners can arrive."""
-    e = failed.where("not late").withWatermark("seen", DISORDER).select(*[F.col(c).alias(f"e_{c}") for c in failed.columns])
-    s = sampled.where("not late").withWatermark("seen", DISORDER).select(*[F.col(c).alias(f"s_{c}") for c in sampled.columns])
+    ``LATE_MS`` of their time, which bounds how far apart partners can arrive.
+
+    They meet in the error's cell of time, so an error isn't compared with all samples
+    kept of its server. A sample stands in the two cells that its partners can be in."""
+    cell = lambda ms: F.floor(ms / CELL_MS)
+    at, taken = F.col("reqendtime"), F.col("cpu_time_stamp")
+    failed = failed.where("not late").drop("late").withColumn("cell", cell(at))
+    sampled = sampled.where("not late").drop("late").withColumn("cell", F.explode(F.array(cell(taken - WITHIN_MS), cell(taken + WITHIN_MS))))
+    e = failed.withWatermark("seen", DISORDER).select(*[F.col(c).alias(f"e_{c}") for c in failed.columns])
+    s = sampled.withWatermark("seen", DISORDER).select(*[F.col(c).alias(f"s_{c}") for c in sampled.columns])
     apart = F.expr(f"INTERVAL {(LATE_MS + WITHIN_MS + AHEAD_MS) // 1000} SECONDS")
     near = F.abs(F.col("e_reqendtime") - F.col("s_cpu_time_stamp")) <= WITHIN_MS
-    joined = e.join(s, (F.col("e_server_ip") == F.col("s_server_ip")) & near & (F.col("s_seen") >= F.col("e_seen") - apart) & (F.col("s_seen") <= F.col("e_seen") + apart))
+    met = (F.col("e_server_ip") == F.col("s_server_ip")) & (F.col("e_cell") == F.col("s_cell"))
+    joined = e.join(s, met & near & (F.col("s_seen") >= F.col("e_seen") - apart) & (F.col("s_seen") <= F.col("e_seen") + apart))
     own = {c: f"e_{c}" for c in failed.columns} | {f"sample_{c}": f"s_{c}" for c in RECORD_KEYS}
     return joined.select(*[F.col(own.get(c, f"s_{c}")).alias(c) for c in _columns(PAIR)])
 

@@ -2,6 +2,7 @@
 
 import json
 import random
+import re
 from collections import Counter
 from datetime import datetime, timedelta, timezone
 
@@ -9,6 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from edgestat import schemas
+from edgestat.operators import b2b_layouts, ott_layouts
+from edgestat.plans import logs
 from edgestat.queries import streams, traffic
 from edgestat.sinks.delivery_log import DeliveryLog
 from edgestat.sources.tables import read_record_stream, read_records, read_table
@@ -58,6 +61,34 @@ def test_errors_meet_samples_in_any_order_and_after_a_restart(spark, small, tmp_
     assert late.count() == sum(s.late for s in sampled) > 0
 
 
+def test_a_busy_server_is_compared_within_cells_of_time(spark):
+    """Made-up errors and samples of one server over ten hours, some exactly at the limit."""
+    start = 1_709_510_400_000
+    error_at = [start + i * 97_000 for i in range(370)]
+    sample_at = [t + d for t in error_at[::9] for d in (-300_001, -300_000, 0, 300_000, 300_001)]
+    seen = datetime(2024, 3, 4, tzinfo=timezone.utc)
+    failed = spark.createDataFrame([("web", 0, i, "192.0.2.1", ms, "500", "200", seen, False) for i, ms in enumerate(error_at)], error_load.ERROR)
+    sampled = spark.createDataFrame([("cpu", 0, i, "192.0.2.1", ms, "user", "0", 1.5, seen, False) for i, ms in enumerate(sample_at)], error_load.SAMPLE)
+    pairs = error_load.matched(failed, sampled)
+    wanted = Counter((i, j) for i, a in enumerate(error_at) for j, b in enumerate(sample_at) if abs(a - b) <= error_load.WITHIN_MS)
+    assert Counter((r.offset, r.sample_offset) for r in pairs.collect()) == wanted
+    assert "e_server_ip = s_server_ip) AND (e_cell = s_cell" in re.sub(r"#\d+L?", "", pairs._jdf.queryExecution().optimizedPlan().toString())
+
+
+def test_failed_requests_are_picked_before_their_times_are_read(spark, small):
+    status = F.col("httpstatus").startswith("5") | F.col("upstream_httpstatus").startswith("5")
+    columns = ["server_ip", "reqendtime", "httpstatus", "upstream_httpstatus"]
+    feeds = ("b2b_log_records", b2b_layouts, logs.b2b_requests), ("ott_log_records", ott_layouts, logs.ott_requests)
+    for table, layouts, requests in feeds:
+        records = read_records(spark, small, table)
+        found = logs.failed_requests(records, layouts.request_layouts(), columns, ["arrival"])
+        wanted = requests(records, extra=["arrival"]).where(status).select(found.columns)
+        assert Counter(found.collect()) == Counter(wanted.collect()) and wanted.count() > 10
+        plan = found._jdf.queryExecution().optimizedPlan().toString().splitlines()
+        picked = next(i for i, line in enumerate(plan) if "Filter" in line and "StartsWith" in line)
+        assert any("gettimestamp" in line for line in plan[:picked]) and not any("gettimestamp" in line for line in plan[picked:])
+
+
 def test_deliveries_count_once_a_day(spark, tmp_path):
     log = DeliveryLog(spark, str(tmp_path / "log"))
     batches = [
